@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,12 +56,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` so later stages (model fits, loops) reuse it.
 
-    Uses a reliable checkpoint in the cluster's checkpoint folder, which
-    survives executor loss.  Without a configured folder it falls back to a
-    replicated memory-and-disk persist.
+    Writes ``df`` as a parquet table in a new folder under the cluster's
+    shared checkpoint folder and returns a scan of it: it survives executor
+    loss and every reuse reads compact column files.  Without a configured
+    folder it falls back to a replicated memory-and-disk persist.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    root = checkpoint_dir(spark)
+    if root:
+        path = f"{root.rstrip('/')}/quarry-tables/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     out = df.persist(StorageLevel.MEMORY_AND_DISK_2)
     out.count()
     return out
