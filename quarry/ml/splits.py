@@ -84,3 +84,13 @@ def group_stratified_split(df: DataFrame, group: str, label: str, size: float =
                                         .alias("_x")).select(group, F.col("_x._l").alias("_stratum"))
     sides = stratified_split(g_label, group, ["_stratum"], size, seed, name).select(group, name)
     return df.join(sides, group, "left")
+
+
+def group_assign_folds(df: DataFrame, group: str, label: str, k: int, seed: int = 42,
+                       name: str = "fold") -> DataFrame:
+    """Stratified k folds of whole groups (e.g. orders): every row of a group shares a fold."""
+    counts = df.groupBy(group, label).agg(F.count(F.lit(1)).alias("_n"))
+    g_label = counts.groupBy(group).agg(F.min(F.struct((-F.col("_n")).alias("_m"), F.col(label).alias("_l")))
+                                        .alias("_x")).select(group, F.col("_x._l").alias("_stratum"))
+    folds = assign_folds(g_label, group, k, ["_stratum"], seed, name).select(group, name)
+    return df.join(folds, group, "left")

@@ -145,3 +145,12 @@ def linear_discriminant_job(spark, data_dir):
 
 def claims_analysis_job(spark, data_dir):
     return claims_analysis(_claims(spark, data_dir))
+
+
+SMOTE_FEATURES = ["Gender", "Age", "Engine_Capacity", "Vehicle_Age", "Car_Value", "Claim_Amount"]
+
+
+def smote_job(spark, data_dir, k: int = 5, seed: int = 42):
+    """Oversample the smaller claim classes to the size of the largest with SMOTE."""
+    from quarry.ml.smote import smote
+    return smote(_claims(spark, data_dir), "claim_id", "Claim_Amount_Indicator", SMOTE_FEATURES, k, seed)
