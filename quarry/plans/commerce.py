@@ -111,12 +111,11 @@ def payment_totals(payments: DataFrame) -> DataFrame:
     per = _order_values(payments)
     v = F.col("order_value")
     q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    gross = defined_payments(payments).select(F.sum("payment_value")).scalar()
-    out = per.agg(F.count(F.lit(1)).alias("orders"), F.avg(v).alias("mean_order_value"),
+    out = per.agg(F.sum(v).alias("gross_value"), F.count(F.lit(1)).alias("orders"), F.avg(v).alias("mean_order_value"),
                   F.stddev_samp(v).alias("std_order_value"), F.min(v).alias("min_order_value"),
                   q.alias("_q"), F.max(v).alias("max_order_value"),
                   *[F.sum(f"is_{t}").alias(f"_n_{t}") for t in PAYMENT_TYPES])
-    return out.select(gross.alias("gross_value"), "orders", "mean_order_value", "std_order_value",
+    return out.select("gross_value", "orders", "mean_order_value", "std_order_value",
                       "min_order_value", F.col("_q")[0].alias("q1_order_value"),
                       F.col("_q")[1].alias("median_order_value"), F.col("_q")[2].alias("q3_order_value"),
                       "max_order_value",
@@ -169,10 +168,10 @@ def repeat_customers(customers: DataFrame) -> DataFrame:
                     F.count_if(F.col("_orders") > 1).alias("repeat_customers"))
     places = customers.agg(F.count_distinct("customer_city").alias("cities"),
                            F.count_distinct("customer_state").alias("states"))
+    both = places.select(F.struct("cities", "states")).scalar()
     return stats.select("customers", "repeat_customers",
                         _pct(F.col("repeat_customers"), F.col("customers")).alias("pct_repeat"),
-                        places.select("cities").scalar().alias("cities"),
-                        places.select("states").scalar().alias("states"))
+                        both["cities"].alias("cities"), both["states"].alias("states"))
 
 
 def marketplace_distributions(products: DataFrame, orders: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -582,3 +581,20 @@ def macro_roc_job(spark, data_dir):
     seg = mean.withColumns({"_nf": F.lead("fpr").over(w), "_nt": F.lead("mean_tpr").over(w)})
     auc = seg.select(F.sum((F.col("_nf") - F.col("fpr")) * (F.col("_nt") + F.col("mean_tpr")) / 2)).scalar()
     return mean.select("k", "fpr", "mean_tpr", auc.alias("macro_auc"))
+
+
+def seller_concentration(items: DataFrame) -> DataFrame:
+    """Per seller: order lines, revenue, share of all lines and revenue rank (ties share a rank).
+
+    Shows how concentrated sales are; a few large sellers are the skewed keys
+    of the review feature join.
+    """
+    from quarry.operators.window import global_rank
+    per = items.groupBy("seller_id").agg(F.count(F.lit(1)).alias("lines"), F.sum("price").alias("revenue"))
+    per = share_of_total(per, "lines", "pct_of_lines", 2)
+    return global_rank(per, "revenue", descending=True, name="revenue_rank") \
+        .select("seller_id", "lines", "revenue", "pct_of_lines", "revenue_rank")
+
+
+def seller_concentration_job(spark, data_dir):
+    return seller_concentration(load_table(spark, data_dir, "order_items"))

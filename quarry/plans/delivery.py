@@ -125,9 +125,9 @@ def _items_per_delivered_order(lines: DataFrame, runs: DataFrame) -> DataFrame:
 
 def largest_order(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Most items in one delivered order, and how many orders have that many."""
-    per = _items_per_delivered_order(lines, runs)
-    best = per.select(F.max("items")).scalar()
-    return per.agg(F.max("items").alias("max_items"), F.count_if(F.col("items") == best).alias("orders"))
+    sizes = _items_per_delivered_order(lines, runs).groupBy("items").agg(F.count(F.lit(1)).alias("orders"))
+    top = sizes.agg(F.max(F.struct("items", "orders")).alias("_t"))
+    return top.select(F.col("_t.items").alias("max_items"), F.col("_t.orders").alias("orders"))
 
 
 def change_counts(lines: DataFrame, runs: DataFrame) -> DataFrame:

@@ -113,3 +113,18 @@ def duplicate_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_cardinality_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_cardinality_profile(read_ride_exports(spark, table_path(data_dir, "rides")))
+
+
+def station_flow(trips: DataFrame) -> DataFrame:
+    """Rides and mean length per start and end station pair, month and rider type.
+
+    Rides with either station missing are left out.  Partial aggregation
+    collapses a busy station's rides inside each task before the shuffle.
+    """
+    named = trips.where(F.col("start_station_name").isNotNull() & F.col("end_station_name").isNotNull())
+    return named.groupBy("year", "month", "member_casual", "start_station_name", "end_station_name").agg(
+        F.count(F.lit(1)).alias("rides"), F.avg(F.col("ride_length_s").cast("double")).alias("mean_length_s"))
+
+
+def station_flow_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_flow(_trips(spark, data_dir))
