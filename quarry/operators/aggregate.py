@@ -117,7 +117,7 @@ def crosstab(df: DataFrame, row: str, col: str, values: Sequence, names: Sequenc
     aggs = [F.count_if(F.col(col) == F.lit(v)).alias(n) for v, n in zip(values, names)]
     out = df.groupBy(row).agg(*aggs)
     if total:
-        out = out.withColumn(total, sum((F.col(n) for n in names), F.lit(0)).cast("bigint"))
+        out = out.withColumn(total, sum((F.col(f"`{n}`") for n in names), F.lit(0)).cast("bigint"))
     return out
 
 

@@ -43,7 +43,7 @@ def cardinality_profile(df: DataFrame, cols: Sequence[str] | None = None) -> Dat
 
 
 def approx_cardinality_profile(df: DataFrame, cols: Sequence[str] | None = None,
-                               rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+                               rsd: float = 0.015, exact_below: int = 1000) -> DataFrame:
     """Per column: exact rows and an estimate of distinct non-NULL values.
 
     One HyperLogLog++ pass over all columns.  Columns whose estimate is small
