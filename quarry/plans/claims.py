@@ -17,7 +17,7 @@ from quarry.ml.splits import train_test_split_count
 from quarry.operators.aggregate import box_stats
 from quarry.sources import load_table
 from quarry.stats import multivariate as mv
-from quarry.stats.moments import moments
+from quarry.stats.moments import correlation_matrix, covariance_by_group
 from quarry.stats.tests import chi_square_test, hotelling_t2, welch_t_test
 
 X_TRAITS = ["Female", "Age"]
@@ -35,28 +35,6 @@ def recode_claims(claims: DataFrame) -> DataFrame:
         "log_car_value": F.log(F.col("Car_Value"))})
 
 
-def correlation_matrix(df: DataFrame, cols) -> DataFrame:
-    """Pearson correlation of every ordered pair, long form; NULL for a constant column."""
-    _, _, cov = moments(df, cols)
-    rows = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            den = (cov[i, i] * cov[j, j]) ** 0.5
-            rows.append((a, b, float(cov[i, j] / den) if den > 0 else None))
-    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, corr double")
-
-
-def covariance_by_group(df: DataFrame, cols, by: str) -> DataFrame:
-    """Per group and ordered pair: n, mean of the first column and sample covariance."""
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.avg(c).alias(f"m_{c}") for c in cols]
-    aggs += [F.covar_samp(a, b).alias(f"c_{a}__{b}") for a in cols for b in cols]
-    wide = df.groupBy(by).agg(*aggs)
-    parts = [f"named_struct('col_a', '{a}', 'col_b', '{b}', 'mean_a', `m_{a}`, 'covariance', `c_{a}__{b}`)"
-             for a in cols for b in cols]
-    return wide.select(by, "n", F.expr(f"inline(array({', '.join(parts)}))")) \
-        .select(by, "col_a", "col_b", "n", "mean_a", "covariance")
-
-
 def claims_analysis(claims: DataFrame, holdout: int = 1000, seed: int = 42) -> DataFrame:
     """Canonical correlations, two Hotelling tests on log amounts and discriminant holdout accuracy."""
     c = recode_claims(claims)

@@ -565,22 +565,14 @@ def classification_report_job(spark, data_dir):
 
 def macro_roc_job(spark, data_dir):
     """Macro one-vs-rest ROC of the lateness rule's scores on a 100-point grid."""
-    from quarry.ml.evaluate import interpolated_roc, roc_points
+    from quarry.ml.evaluate import macro_roc
     p = lateness_predictions(review_features(spark, data_dir))
     d = F.col("d").cast("double")
     scores = p.select("actual", F.explode(F.array(
         F.struct(F.lit(0).alias("cls"), (-d).alias("score")),
         F.struct(F.lit(1).alias("cls"), (-F.abs(d)).alias("score")),
         F.struct(F.lit(2).alias("cls"), d.alias("score")))).alias("s")).select("actual", "s.*")
-    pts = roc_points(scores, F.col("actual") == F.col("cls"), "score", by=["cls"])
-    curves = interpolated_roc(pts, "cls", 100)
-    mean = curves.groupBy("k", "fpr").agg(F.avg("tpr").alias("mean_tpr"))
-    mean = mean.withColumn("mean_tpr", F.when(F.col("k") == 99, F.lit(1.0)).otherwise(F.col("mean_tpr")))
-    from pyspark.sql import Window
-    w = Window.orderBy("k")
-    seg = mean.withColumns({"_nf": F.lead("fpr").over(w), "_nt": F.lead("mean_tpr").over(w)})
-    auc = seg.select(F.sum((F.col("_nf") - F.col("fpr")) * (F.col("_nt") + F.col("mean_tpr")) / 2)).scalar()
-    return mean.select("k", "fpr", "mean_tpr", auc.alias("macro_auc"))
+    return macro_roc(scores, "actual", "cls", "score", 100)
 
 
 def seller_concentration(items: DataFrame) -> DataFrame:

@@ -54,3 +54,38 @@ def pooled_covariance(groups: dict) -> tuple[int, np.ndarray]:
         if cnt > 1:
             s += (cnt - 1) * cov
     return n, s / (n - len(groups))
+
+
+def correlation_matrix(df: DataFrame, cols) -> DataFrame:
+    """Pearson correlation of every ordered pair, long form; NULL for a constant column."""
+    _, _, cov = moments(df, cols)
+    rows = []
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            den = (cov[i, i] * cov[j, j]) ** 0.5
+            rows.append((a, b, float(cov[i, j] / den) if den > 0 else None))
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, corr double")
+
+
+def covariance_by_group(df: DataFrame, cols, by: str) -> DataFrame:
+    """Per group and ordered pair: n, mean of the first column and sample covariance."""
+    aggs = [F.count(F.lit(1)).alias("n")] + [F.avg(c).alias(f"m_{c}") for c in cols]
+    aggs += [F.covar_samp(a, b).alias(f"c_{a}__{b}") for a in cols for b in cols]
+    wide = df.groupBy(by).agg(*aggs)
+    parts = [f"named_struct('col_a', '{a}', 'col_b', '{b}', 'mean_a', `m_{a}`, 'covariance', `c_{a}__{b}`)"
+             for a in cols for b in cols]
+    return wide.select(by, "n", F.expr(f"inline(array({', '.join(parts)}))")) \
+        .select(by, "col_a", "col_b", "n", "mean_a", "covariance")
+
+
+def standardize(df: DataFrame, cols: Sequence[str], scale: bool = True, ddof: int = 1,
+                keep: Sequence[str] = ()) -> DataFrame:
+    """Centre columns on their means and, with ``scale``, divide by the standard deviation
+    (``ddof=1`` sample, ``ddof=0`` population), fitted in one aggregation."""
+    sd = F.stddev_samp if ddof == 1 else F.stddev_pop
+    row = df.agg(*[x for c in cols for x in (F.avg(c).alias(f"m_{c}"), sd(c).alias(f"s_{c}"))]).first()
+    out = []
+    for c in cols:
+        e = F.col(c) - row[f"m_{c}"]
+        out.append((e / row[f"s_{c}"] if scale else e).alias(c))
+    return df.select(*keep, *out)

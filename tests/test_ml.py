@@ -111,3 +111,46 @@ def test_cross_validation_folds_cover_rows(spark, points):
     assert {r.fold for r in scores} == {0, 1, 2}
     assert all(0 <= r.train_score <= 1 and 0 <= r.test_score <= 1 for r in scores)
     assert cv.where("fold IS NULL").count() == 4
+
+
+def test_one_vs_rest_probabilities(spark, points):
+    from quarry.ml.tuning import vectorize
+    df, _, _ = points
+    rows = vectorize(df.withColumn("label", F.col("label").cast("double")), ["a", "b", "c"])
+    model = OneVsRestBoosting(classes=(0, 1), params=BoostingParams(rounds=4, depth=2)).fit(rows)
+    out = model.transform(rows).select("prob_0", "prob_1", "prediction").collect()
+    assert all(abs(r.prob_0 + r.prob_1 - 1) < 1e-9 for r in out)
+    assert all(r.prediction == (0 if r.prob_0 >= r.prob_1 else 1) for r in out)
+
+
+def test_macro_roc_matches_pointwise_interpolation(spark):
+    from quarry.ml.evaluate import macro_roc
+    rng = np.random.default_rng(5)
+    n = 120
+    y = rng.integers(0, 3, n)
+    d = np.round(rng.normal(size=n) + (y - 1), 1)
+    scores = {0: -d, 1: -np.abs(d), 2: d}
+    rows = [(int(y[i]), c, float(scores[c][i])) for i in range(n) for c in (0, 1, 2)]
+    df = spark.createDataFrame(rows, "actual int, cls int, score double")
+    got = {r.k: (r.mean_tpr, r.macro_auc) for r in macro_roc(df, "actual").collect()}
+    grid = np.arange(100) / 99
+    tprs = []
+    for c in (0, 1, 2):
+        pos, s = (y == c), scores[c]
+        th = np.sort(np.unique(s))[::-1]
+        fpr = np.concatenate([[0], [((s >= t) & ~pos).sum() / (~pos).sum() for t in th]])
+        tpr = np.concatenate([[0], [((s >= t) & pos).sum() / pos.sum() for t in th]])
+        out = []
+        for x in grid:
+            left = np.nonzero(fpr <= x + 1e-15)[0][-1]
+            right = np.nonzero(fpr > x + 1e-15)[0]
+            if fpr[left] == x or not len(right):
+                out.append(tpr[left])
+            else:
+                r = right[0]
+                out.append(tpr[left] + (tpr[r] - tpr[left]) * (x - fpr[left]) / (fpr[r] - fpr[left]))
+        tprs.append(out)
+    mean = np.mean(tprs, axis=0)
+    mean[-1] = 1.0
+    assert [got[k][0] for k in range(100)] == pytest.approx(list(mean), abs=1e-12)
+    assert got[0][1] == pytest.approx(np.trapezoid(mean, grid), abs=1e-12)
