@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.aggregate import box_stats, describe, histogram, presence_flags
+from quarry.operators.aggregate import box_stats, histogram, presence_flags
 from quarry.operators.joins import bounded_broadcast
 from quarry.operators.profile import (cardinality_profile, duplicate_keys, negative_profile,
                                       null_profile, rule_violations)
