@@ -63,8 +63,10 @@ def clean_lines(lines: DataFrame, line_id: str | None = None) -> DataFrame:
                              "extras": _as_list(lines, "extras")})
     if line_id:
         return out.withColumn("line_id", F.col(line_id))
-    w = Window.partitionBy("order_id").orderBy("product_id", "order_time",
-                                              F.col("exclusions").cast("string"), F.col("extras").cast("string"))
+    extra_order = [F.col(c) for c in lines.columns if c not in
+                   ("order_id", "product_id", "order_time", "exclusions", "extras", "customer_id")]
+    w = Window.partitionBy("order_id").orderBy("product_id", "order_time", F.col("exclusions").cast("string"),
+                                              F.col("extras").cast("string"), *extra_order)
     return out.withColumn("line_id", F.row_number().over(w))
 
 

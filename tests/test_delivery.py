@@ -67,3 +67,19 @@ def test_revenue_and_ingredients(kitchen):
         lines.sparkSession.createDataFrame([(1, dt.date(2021, 1, 1)), (2, dt.date(2021, 1, 3)),
                                             (3, dt.date(2021, 1, 8))], "runner_id int, registration_date date"),
         "2021-01-01").count() == 2
+
+
+def test_item_labels(kitchen, spark):
+    lines, runs, recipes = kitchen
+    names = spark.createDataFrame([(1, "Meat"), (2, "Veg")], "product_id int, product_name string")
+    toppings = spark.createDataFrame([(i, n) for i, n in enumerate(
+        ["Bacon", "BBQ", "beef", "Cheese", "Chicken", "Mushrooms", "Onions", "Pepperoni", "Peppers",
+         "Salami", "Tomatoes", "Sauce"], start=1)], "topping_id int, topping_name string")
+    labels = {(r.order_id, r.line_id): r.label for r in dl.order_item_labels(lines, names, toppings).collect()}
+    assert labels[(5, 1)] == "Veg - Exclude BBQ, Mushrooms - Extra Bacon, Cheese"
+    assert labels[(1, 1)] == "Meat"
+    ing = dl.line_ingredients(lines, recipes)
+    text = {(r.order_id, r.line_id): r.label for r in dl.ingredient_labels(ing, names, toppings).collect()}
+    assert text[(5, 1)] == "Veg: Bacon, 2xCheese, Onions, Peppers, Sauce, Tomatoes"
+    usage = dl.ingredient_usage(ing, runs, toppings).collect()
+    assert usage[0].quantity >= usage[-1].quantity
