@@ -154,3 +154,20 @@ def test_macro_roc_matches_pointwise_interpolation(spark):
     mean[-1] = 1.0
     assert [got[k][0] for k in range(100)] == pytest.approx(list(mean), abs=1e-12)
     assert got[0][1] == pytest.approx(np.trapezoid(mean, grid), abs=1e-12)
+
+
+def test_smote_with_a_heavily_repeated_point(spark):
+    # A third of the minority class is one repeated point, made up for the test.
+    rng = np.random.default_rng(4)
+    rows = [(i, 0, float(v), float(w)) for i, (v, w) in enumerate(rng.normal(size=(300, 2)))]
+    rows += [(300 + i, 1, 5.0, 5.0) for i in range(40)]
+    rows += [(340 + i, 1, float(v) + 5, float(w) + 5) for i, (v, w) in enumerate(rng.normal(size=(80, 2)))]
+    df = spark.createDataFrame(rows, "id bigint, label int, a double, b double")
+    nb = {r["_id"]: r["_nbr"] for r in nearest_neighbours(df, "id", "label", ["a", "b"], 5, 16).collect()}
+    assert not [i for v in nb.values() for i in v if 306 <= i < 340]
+    assert nb[300] == [301, 302, 303, 304, 305]
+    out = smote(df, "id", "label", ["a", "b"], k=5, seed=1, block_size=16)
+    counts = {(r.label, r.synthetic): r["count"] for r in out.groupBy("label", "synthetic").count().collect()}
+    assert counts[(1, True)] == 300 - 120
+    x = np.array([[r.a, r.b] for r in out.where("synthetic").collect()])
+    assert np.isfinite(x).all()
