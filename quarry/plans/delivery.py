@@ -28,8 +28,8 @@ from quarry.functions.numbers import keyed_random_int, leading_number
 from quarry.operators.clean import null_if_missing
 from quarry.sources import create_table, insert_select
 
-# Reference menu prices by product id (the two products of the reference kitchen).
-REFERENCE_PRICES = {1: 12, 2: 10}
+# Default menu prices by product id (a two-product menu).
+DEFAULT_PRICES = {1: 12, 2: 10}
 
 
 def _as_list(df: DataFrame, col: str) -> Column:
@@ -305,27 +305,27 @@ def ingredient_usage(ingredients: DataFrame, runs: DataFrame, toppings: DataFram
 
 # ---------------------------------------------------------------- revenue and reporting
 
-def reference_price(product_id: Column) -> Column:
-    """Menu price by product id, from the reference kitchen's two products."""
-    m = F.create_map(*[x for k, v in REFERENCE_PRICES.items() for x in (F.lit(k), F.lit(v))])
+def menu_price(product_id: Column) -> Column:
+    """Menu price by product id from the default two-product menu."""
+    m = F.create_map(*[x for k, v in DEFAULT_PRICES.items() for x in (F.lit(k), F.lit(v))])
     return F.element_at(m, product_id.cast("int"))
 
 
-def base_revenue(lines: DataFrame, runs: DataFrame, price=reference_price) -> DataFrame:
+def base_revenue(lines: DataFrame, runs: DataFrame, price=menu_price) -> DataFrame:
     """Delivered items and their revenue at the menu price."""
     d = _delivered_lines(lines, runs)
     return d.agg(F.count(F.lit(1)).alias("items"),
                  F.sum(price(F.col("product_id"))).cast("bigint").alias("revenue"))
 
 
-def revenue_with_extras(lines: DataFrame, runs: DataFrame, price=reference_price, fee: int = 1) -> DataFrame:
+def revenue_with_extras(lines: DataFrame, runs: DataFrame, price=menu_price, fee: int = 1) -> DataFrame:
     """Revenue of delivered items plus ``fee`` per extra topping."""
     d = _delivered_lines(lines, runs)
     n_extra = F.coalesce(F.size("extras"), F.lit(0))
     return d.agg(F.sum(price(F.col("product_id")) + n_extra * fee).cast("bigint").alias("revenue"))
 
 
-def net_revenue(lines: DataFrame, runs: DataFrame, price=reference_price, per_km: float = 0.30) -> DataFrame:
+def net_revenue(lines: DataFrame, runs: DataFrame, price=menu_price, per_km: float = 0.30) -> DataFrame:
     """Base revenue less runner pay per kilometre, paid once per delivered order."""
     rev = _delivered_lines(lines, runs).agg(_exact(F.sum(price(F.col("product_id")))).alias("r"))
     pay = delivered_orders(runs).agg((F.sum(_exact(F.col("distance_km"))) * _exact(F.lit(per_km))).alias("p"))
