@@ -27,10 +27,21 @@ def ride_stream(spark: SparkSession, source_dir: str, fmt: str = "parquet",
     return reader.load(source_dir)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start_ride_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
                       fmt: str = "parquet", max_files_per_trigger: int | None = None,
-                      available_now: bool = True) -> StreamingQuery:
-    """Start the ingestion query; with ``available_now`` it stops once all files are in."""
+                      available_now: bool = True, rocksdb_state: bool = True) -> StreamingQuery:
+    """Start the ingestion query; with ``available_now`` it stops once all files are in.
+
+    The seen ride ids live in the state store.  With ``rocksdb_state`` the
+    RocksDB provider keeps them on executor disk (checkpointed with the
+    query) instead of in executor memory, so the id set can outgrow memory.
+    The provider is fixed when a checkpoint is first created.
+    """
+    if rocksdb_state:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     rides = parse_rides(ride_stream(spark, source_dir, fmt, max_files_per_trigger))
     deduped = rides.dropDuplicates(["ride_id"])
     writer = (deduped.writeStream.format("parquet").outputMode("append")
@@ -40,9 +51,11 @@ def start_ride_ingest(spark: SparkSession, source_dir: str, table_dir: str, chec
 
 
 def ingest_rides(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
-                 fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+                 fmt: str = "parquet", max_files_per_trigger: int | None = None,
+                 rocksdb_state: bool = True) -> DataFrame:
     """Ingest every file now in ``source_dir`` (resuming from ``checkpoint``) and read the table."""
-    q = start_ride_ingest(spark, source_dir, table_dir, checkpoint, fmt, max_files_per_trigger)
+    q = start_ride_ingest(spark, source_dir, table_dir, checkpoint, fmt, max_files_per_trigger,
+                          rocksdb_state=rocksdb_state)
     q.awaitTermination()
     if q.exception():
         raise q.exception()
