@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.aggregate import group_mode
 from quarry.operators.profile import approx_cardinality_profile, duplicate_rows
 from quarry.session import output_root
 from quarry.sources import create_table_as, write_csv
@@ -52,22 +51,28 @@ def clean_trips(raw: DataFrame) -> DataFrame:
 
 
 def monthly_rider_summary(trips: DataFrame) -> DataFrame:
-    """Per year, month and rider type: rides, busiest weekday, lengths, top stations, peak hour."""
+    """Per year, month and rider type: rides, busiest weekday, lengths, top stations, peak hour.
+
+    One aggregation: weekdays and hours are bounded, so their modes come from
+    fixed arrays of conditional counts (first maximum = smallest value on
+    ties); station modes use ``mode`` (ties to the smallest name).
+    """
     keys = ["year", "month", "member_casual"]
+    hours = F.array(*[F.count_if(F.col("hour") == h) for h in range(24)])
+    days = F.array(*[F.count_if(F.col("day_of_week") == d) for d in range(7)])
     base = trips.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rides"),
-        F.mode("day_of_week", True).alias("_dow"),
+        F.count(F.lit(1)).alias("rides"), days.alias("_days"), hours.alias("_hours"),
         F.avg(F.col("ride_length_s").cast("double")).alias("mean_length_s"),
         F.sum("ride_length_s").cast("bigint").alias("total_length_s"),
         F.mode("start_station_name", True).alias("top_start_station"),
         F.mode("end_station_name", True).alias("top_end_station"))
-    peak = group_mode(trips, keys, "hour", "_hour", "peak_hour_rides")
     names = F.array(*[F.lit(d) for d in WEEKDAYS])
-    return base.join(peak, keys, "left").select(
-        *keys, "rides", F.element_at(names, F.col("_dow") + 1).alias("busiest_weekday"),
+    first_max = lambda arr: F.array_position(arr, F.array_max(arr))
+    return base.select(
+        *keys, "rides", F.element_at(names, first_max(F.col("_days")).cast("int")).alias("busiest_weekday"),
         "mean_length_s", "total_length_s", "top_start_station", "top_end_station",
-        F.format_string("%02d:00", F.col("_hour")).alias("peak_hour"),
-        F.col("peak_hour_rides").cast("bigint"))
+        F.format_string("%02d:00", (first_max(F.col("_hours")) - 1).cast("int")).alias("peak_hour"),
+        F.array_max("_hours").cast("bigint").alias("peak_hour_rides"))
 
 
 def vehicle_preference(trips: DataFrame) -> DataFrame:
