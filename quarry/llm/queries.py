@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import byte_bpe, embeddings, exact_dedup, licenses, packing, sharding, simhash
+from quarry.llm import (byte_bpe, embeddings, exact_dedup, language_model, licenses, packing, quality, sharding,
+                        simhash, toxicity)
+from quarry.llm.common import fold, labelled_sample
 from quarry.sources.tables import load_table
 
 
@@ -15,6 +17,45 @@ def full_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+# Labelled texts that a classifier is fitted to: their bytes in all, and of the longest.
+SAMPLE_BYTES, SAMPLE_TEXT = 8_000_000, 200_000
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
+    """Fitted to labelled texts outside fold 0 of 5."""
+    learned = docs.where(fold(F.col("doc_id"), 5) != 0)
+    return toxicity.fit(labelled_sample(learned, labels, "toxic", SAMPLE_BYTES, SAMPLE_TEXT))
+
+
+def toxic_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic."""
+    docs = load_table(spark, data_dir, "documents")
+    score = toxicity.scorer(toxicity_model(docs, load_table(spark, data_dir, "labels")))
+    return (docs.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), score("text").alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def quality_weights(docs: DataFrame, labels: DataFrame):
+    """Fitted to labelled texts outside fold 1 of 3."""
+    learned = docs.where(fold(F.col("doc_id"), 3) != 1)
+    return quality.fit(labelled_sample(learned, labels, "quality", SAMPLE_BYTES, SAMPLE_TEXT))
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of each document, from 0 to 1."""
+    docs = load_table(spark, data_dir, "documents")
+    score = quality.scorer(quality_weights(docs, load_table(spark, data_dir, "labels")))
+    return (docs.select("doc_id", (fold(F.col("doc_id"), 3) == 1).alias("held_out"), score("text").alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probabilities of every document under models of the documents outside fold 2 of 7."""
+    docs = load_table(spark, data_dir, "documents")
+    return language_model.score_texts(docs, fold(F.col("doc_id"), 7) != 2).select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def mixture_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in eight shards of equal row counts and equal mixtures of sources."""
     docs = load_table(spark, data_dir, "documents")
