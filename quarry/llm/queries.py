@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from quarry.llm import (byte_bpe, embeddings, exact_dedup, language_model, licen
 from quarry.llm.common import fold, labelled_sample
 from quarry.sources.tables import load_table
 
+# States the result of ``exact_duplicates`` for DuckDB over the same tables.
+EXACT_DUPLICATES_SQL = (Path(__file__).parent / "sql" / "exact_duplicates.sql").read_text()
+
 
 def full_text() -> Column:
     return F.coalesce("text", F.lit(""))
