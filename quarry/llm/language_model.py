@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from quarry.llm.common import chunks
 from quarry.session import materialize, release
 
-BLOCK_TOKENS = 4_000_000
-SLICE_KEYS = 1_000_000
+BLOCK_TOKENS = 1_000_000
+SLICE_KEYS = 2_000_000
 BUCKETS = 48  # contexts by the binary logarithm of their count
 PER_OCTAVE = 4  # steps in which probabilities are told apart when weights are learned
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -43,7 +43,7 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents as numbered words, some million tokens a row; number 0 ends a text."""
+    """Documents as numbered words, about a million tokens a row; number 0 ends a text."""
     import xxhash
 
     place = count(TaskContext.get().partitionId() << 32)
