@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from quarry.llm.common import chunks
 from quarry.session import materialize, release
 
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS = 500_000
 SLICE_KEYS = 2_000_000
+SPARE_BITS = 24  # a word or pair is taken for another with a chance below 1 in 2 to this power
 BUCKETS = 48  # contexts by the binary logarithm of their count
 PER_OCTAVE = 4  # steps in which probabilities are told apart when weights are learned
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -42,8 +43,15 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One row at a time, so that only one block is held beside its batch."""
+    for batch in batches:
+        for at in range(len(batch)):
+            yield batch.slice(at, 1).to_pylist()[0]
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents as numbered words, about a million tokens a row; number 0 ends a text."""
+    """Documents as numbered words, some hundred thousand tokens a row; number 0 ends a text."""
     import xxhash
 
     place = count(TaskContext.get().partitionId() << 32)
@@ -80,16 +88,19 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Block:
-    """The tokens of a block, its distinct words and pairs by hash, and which texts are learned from."""
+    """The tokens of a block, its distinct words and pairs by hashes of ``bits``, and which texts are learned from."""
 
-    def __init__(self, row: dict):
+    def __init__(self, row: dict, bits: int):
         self.keys, self.ends = row["doc_ids"], np.array(row["ends"])
-        self.words, self.tokens = np.frombuffer(row["words"], np.uint64), _unpacked(row["tokens"], np.int32)
+        words, self.tokens = np.frombuffer(row["words"], np.uint64), _unpacked(row["tokens"], np.int32)
         self.starts = np.append(0, self.ends[:-1])
         self.learned = np.repeat(np.array(row["learned"]), self.ends - self.starts)
         self.before = np.append(0, self.tokens[:-1])  # the end of a text, or nothing, stands before the next
-        mixed = self.words[self.before] * FACTOR
-        self.pairs, self.pair = np.unique((mixed ^ mixed >> np.uint64(32)) * FACTOR + self.words[self.tokens], return_inverse=True)
+        first = words * FACTOR
+        first = (first ^ first >> np.uint64(32)) * FACTOR
+        cut = np.uint64(64 - bits)
+        self.pairs, self.pair = np.unique((first[self.before] + words[self.tokens]) >> cut, return_inverse=True)
+        self.words = words >> cut
         self.order = np.argsort(self.words)
 
     def held(self) -> tuple[tuple[np.ndarray, np.ndarray], ...]:
@@ -107,21 +118,20 @@ class Block:
         return words[self.tokens], words[self.before], pairs[self.pair]
 
 
-def _requests(slices: int):
+def _requests(slices: int, bits: int):
     """Rows for each block and slice: hashes as differences, and counts."""
-    cuts = (np.arange(1, slices, dtype=np.uint64) * np.uint64(2**64 // slices))
+    cuts = (np.arange(1, slices, dtype=np.uint64) * np.uint64(2**bits // slices))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                parts = [[np.split(x, np.searchsorted(keys, cuts)) for x in (np.diff(keys, prepend=np.uint64(0)), keys, counts)]
-                         for keys, counts in Block(row).held()]
-                for i in range(slices):
-                    values = {"slice": i, "block": row["block"]}
-                    for name, (steps, keys, counts) in zip(("words", "pairs"), parts):
-                        steps = np.append(keys[i][:1], steps[i][1:])
-                        values |= {name: _packed(steps), f"{name}_n": _packed(counts[i].astype(np.int64))}
-                    yield pa.RecordBatch.from_pylist([values])
+        for row in _rows(batches):
+            parts = [[np.split(x, np.searchsorted(keys, cuts)) for x in (np.diff(keys, prepend=np.uint64(0)), keys, counts)]
+                     for keys, counts in Block(row, bits).held()]
+            for i in range(slices):
+                values = {"slice": i, "block": row["block"]}
+                for name, (steps, keys, counts) in zip(("words", "pairs"), parts):
+                    steps = np.append(keys[i][:1], steps[i][1:])
+                    values |= {name: _packed(steps), f"{name}_n": _packed(counts[i].astype(np.int64))}
+                yield pa.RecordBatch.from_pylist([values])
 
     return ask
 
@@ -145,20 +155,19 @@ def _bucket(before: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(before + 1), BUCKETS - 1).astype(np.int64)
 
 
-def _observed(tokens: int):
+def _observed(tokens: int, bits: int):
     """How often learned texts show each context bucket with each pair of left-out shares, in steps."""
     def step(part: np.ndarray, whole: np.ndarray | int) -> np.ndarray:
         share = np.divide(part, whole, out=np.zeros(len(part)), where=part > 0)
         return np.where(part > 0, np.round(np.log2(np.maximum(share, 1e-30)) * PER_OCTAVE), 1).astype(np.int64)
 
     def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                block = Block(row)
-                word, before, pair = (x[block.learned] - 1 for x in block.counted(row["answers"]))
-                keys = np.stack([_bucket(before), step(pair, before), step(word, max(tokens - 1, 1))])
-                packed, n = np.unique(((keys[0] << 40) + (keys[1] + 2**19 << 20) + keys[2] + 2**19), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(packed), pa.array(n)], ["seen", "n"])
+        for row in _rows(batches):
+            block = Block(row, bits)
+            word, before, pair = (x[block.learned] - 1 for x in block.counted(row["answers"]))
+            keys = np.stack([_bucket(before), step(pair, before), step(word, max(tokens - 1, 1))])
+            packed, n = np.unique(((keys[0] << 40) + (keys[1] + 2**19 << 20) + keys[2] + 2**19), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(packed), pa.array(n)], ["seen", "n"])
 
     return observe
 
@@ -177,19 +186,18 @@ def learn_weights(seen: np.ndarray, n: np.ndarray, types: int, rounds: int = 60)
     return weights
 
 
-def _scores(tokens: int, types: int, weights: np.ndarray):
+def _scores(tokens: int, types: int, weights: np.ndarray, bits: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                block = Block(row)
-                word, before, pair = block.counted(row["answers"])
-                mix = weights[_bucket(before)]
-                chance = mix[:, 0] * pair / np.maximum(before, 1) + mix[:, 1] * word / max(tokens, 1) + mix[:, 2] / (types + 1)
-                base = np.log10((word + 1) / (tokens + types + 1))
-                sums = [np.add.reduceat(x, block.starts) for x in ((word > 0).astype(np.int64), base, np.log10(chance))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(block.keys, pa.int64()), pa.array(row["learned"]), pa.array(block.ends - block.starts),
-                     *map(pa.array, sums)], ["doc_id", "learned", "n_tokens", "n_known", "base_score", "score"])
+        for row in _rows(batches):
+            block = Block(row, bits)
+            word, before, pair = block.counted(row["answers"])
+            mix = weights[_bucket(before)]
+            chance = mix[:, 0] * pair / np.maximum(before, 1) + mix[:, 1] * word / max(tokens, 1) + mix[:, 2] / (types + 1)
+            base = np.log10((word + 1) / (tokens + types + 1))
+            sums = [np.add.reduceat(x, block.starts) for x in ((word > 0).astype(np.int64), base, np.log10(chance))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(block.keys, pa.int64()), pa.array(row["learned"]), pa.array(block.ends - block.starts),
+                 *map(pa.array, sums)], ["doc_id", "learned", "n_tokens", "n_known", "base_score", "score"])
 
     return score
 
@@ -205,8 +213,9 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(learned, F.lit(False)).alias("learned"))
     blocks = materialize(rows.mapInArrow(_blocks, BLOCK))
     size = blocks.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0
+    bits = min(63, size.bit_length() + SPARE_BITS)
     slices = 1 << max(1, (size // SLICE_KEYS).bit_length())
-    asked = blocks.mapInArrow(_requests(slices), "slice bigint, block bigint, words binary, words_n binary, pairs binary, pairs_n binary")
+    asked = blocks.mapInArrow(_requests(slices, bits), "slice bigint, block bigint, words binary, words_n binary, pairs binary, pairs_n binary")
     answers = materialize(asked.groupBy("slice").applyInArrow(
         _answer, "slice bigint, block bigint, words binary, pairs binary, types bigint, tokens bigint"))
     types, tokens = (x or 0 for x in answers.agg(F.sum("types"), F.sum("tokens")).first())
@@ -214,8 +223,8 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     counted = materialize(blocks.join(own, "block"))
     release(blocks)
     release(answers)
-    seen = counted.mapInArrow(_observed(tokens), "seen bigint, n bigint").groupBy("seen").agg(F.sum("n").alias("n")).toArrow()
+    seen = counted.mapInArrow(_observed(tokens, bits), "seen bigint, n bigint").groupBy("seen").agg(F.sum("n").alias("n")).toArrow()
     weights = learn_weights(seen["seen"].to_numpy(), seen["n"].to_numpy(), types)
-    return (counted.mapInArrow(_scores(tokens, types, weights), "doc_id bigint, learned boolean, n_tokens bigint, "
+    return (counted.mapInArrow(_scores(tokens, types, weights, bits), "doc_id bigint, learned boolean, n_tokens bigint, "
                                                                 "n_known bigint, base_score double, score double")
             .withColumn("train_tokens", F.lit(tokens).cast("long")))
