@@ -26,7 +26,7 @@ from quarry.session import materialize, release
 
 BLOCK_TOKENS = 500_000
 SLICE_KEYS = 2_000_000
-SPARE_BITS = 24  # a word or pair is taken for another with a chance below 1 in 2 to this power
+SPARE_BITS = {"words": 24, "pairs": 16}  # one is taken for another with a chance below 1 in 2 to this power
 BUCKETS = 48  # contexts by the binary logarithm of their count
 PER_OCTAVE = 4  # steps in which probabilities are told apart when weights are learned
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -88,9 +88,9 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Block:
-    """The tokens of a block, its distinct words and pairs by hashes of ``bits``, and which texts are learned from."""
+    """The tokens of a block, its distinct words and pairs by hashes of some ``bits``, and which texts are learned from."""
 
-    def __init__(self, row: dict, bits: int):
+    def __init__(self, row: dict, bits: dict[str, int]):
         self.keys, self.ends = row["doc_ids"], np.array(row["ends"])
         words, self.tokens = np.frombuffer(row["words"], np.uint64), _unpacked(row["tokens"], np.int32)
         self.starts = np.append(0, self.ends[:-1])
@@ -98,9 +98,9 @@ class Block:
         self.before = np.append(0, self.tokens[:-1])  # the end of a text, or nothing, stands before the next
         first = words * FACTOR
         first = (first ^ first >> np.uint64(32)) * FACTOR
-        cut = np.uint64(64 - bits)
-        self.pairs, self.pair = np.unique((first[self.before] + words[self.tokens]) >> cut, return_inverse=True)
-        self.words = words >> cut
+        self.pairs, self.pair = np.unique((first[self.before] + words[self.tokens]) >> np.uint64(64 - bits["pairs"]),
+                                          return_inverse=True)
+        self.words = words >> np.uint64(64 - bits["words"])
         self.order = np.argsort(self.words)
 
     def held(self) -> tuple[tuple[np.ndarray, np.ndarray], ...]:
@@ -118,14 +118,14 @@ class Block:
         return words[self.tokens], words[self.before], pairs[self.pair]
 
 
-def _requests(slices: int, bits: int):
+def _requests(slices: int, bits: dict[str, int]):
     """Rows for each block and slice: hashes as differences, and counts."""
-    cuts = (np.arange(1, slices, dtype=np.uint64) * np.uint64(2**bits // slices))
+    cuts = [np.arange(1, slices, dtype=np.uint64) * np.uint64(2**bits[name] // slices) for name in ("words", "pairs")]
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            parts = [[np.split(x, np.searchsorted(keys, cuts)) for x in (np.diff(keys, prepend=np.uint64(0)), keys, counts)]
-                     for keys, counts in Block(row, bits).held()]
+            parts = [[np.split(x, np.searchsorted(keys, cut)) for x in (np.diff(keys, prepend=np.uint64(0)), keys, counts)]
+                     for cut, (keys, counts) in zip(cuts, Block(row, bits).held())]
             for i in range(slices):
                 values = {"slice": i, "block": row["block"]}
                 for name, (steps, keys, counts) in zip(("words", "pairs"), parts):
@@ -155,7 +155,7 @@ def _bucket(before: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(before + 1), BUCKETS - 1).astype(np.int64)
 
 
-def _observed(tokens: int, bits: int):
+def _observed(tokens: int, bits: dict[str, int]):
     """How often learned texts show each context bucket with each pair of left-out shares, in steps."""
     def step(part: np.ndarray, whole: np.ndarray | int) -> np.ndarray:
         share = np.divide(part, whole, out=np.zeros(len(part)), where=part > 0)
@@ -186,7 +186,7 @@ def learn_weights(seen: np.ndarray, n: np.ndarray, types: int, rounds: int = 60)
     return weights
 
 
-def _scores(tokens: int, types: int, weights: np.ndarray, bits: int):
+def _scores(tokens: int, types: int, weights: np.ndarray, bits: dict[str, int]):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             block = Block(row, bits)
@@ -213,16 +213,16 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(learned, F.lit(False)).alias("learned"))
     blocks = materialize(rows.mapInArrow(_blocks, BLOCK))
     size = blocks.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0
-    bits = min(63, size.bit_length() + SPARE_BITS)
+    bits = {name: min(63, size.bit_length() + spare) for name, spare in SPARE_BITS.items()}
     slices = 1 << max(1, (size // SLICE_KEYS).bit_length())
     asked = blocks.mapInArrow(_requests(slices, bits), "slice bigint, block bigint, words binary, words_n binary, pairs binary, pairs_n binary")
-    answers = materialize(asked.groupBy("slice").applyInArrow(
-        _answer, "slice bigint, block bigint, words binary, pairs binary, types bigint, tokens bigint"))
-    types, tokens = (x or 0 for x in answers.agg(F.sum("types"), F.sum("tokens")).first())
-    own = answers.groupBy("block").agg(F.collect_list(F.struct("slice", "words", "pairs")).alias("answers"))
+    answers = asked.groupBy("slice").applyInArrow(
+        _answer, "slice bigint, block bigint, words binary, pairs binary, types bigint, tokens bigint")
+    own = answers.groupBy("block").agg(F.collect_list(F.struct(*answers.drop("block").columns)).alias("answers"))
     counted = materialize(blocks.join(own, "block"))
     release(blocks)
-    release(answers)
+    types, tokens = counted.select(F.explode("answers").alias("x")).agg(F.sum("x.types"), F.sum("x.tokens")).first()
+    types, tokens = types or 0, tokens or 0
     seen = counted.mapInArrow(_observed(tokens, bits), "seen bigint, n bigint").groupBy("seen").agg(F.sum("n").alias("n")).toArrow()
     weights = learn_weights(seen["seen"].to_numpy(), seen["n"].to_numpy(), types)
     return (counted.mapInArrow(_scores(tokens, types, weights, bits), "doc_id bigint, learned boolean, n_tokens bigint, "
