@@ -31,6 +31,14 @@ def numbered(df: DataFrame, name: str) -> DataFrame:
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
+def without_rows(df: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``df`` without the rows whose number by ``numbered`` is in column ``row`` of ``dropped``."""
+    name = "_row"
+    while name in df.columns:
+        name += "_"
+    return numbered(df, name).join(dropped.select(F.col("row").alias(name)), name, "left_anti").drop(name)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_bytes: int, max_text: int) -> DataFrame:
     """A bounded sample of labelled texts for fitting a classifier: columns ``text`` and ``label``.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import numbered
+from quarry.llm.common import numbered, without_rows
 from quarry.session import materialize
 
 SALTS = 32
@@ -60,5 +60,4 @@ def exact_duplicates(docs: DataFrame, digest=sha256, salts: int = SALTS) -> Data
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts; columns as before."""
-    dropped = exact_duplicates(docs).where(~F.col("kept")).select(F.col("row").alias("_row"))
-    return numbered(docs, "_row").join(dropped, "_row", "left_anti").drop("_row")
+    return without_rows(docs, exact_duplicates(docs).where(~F.col("kept")))

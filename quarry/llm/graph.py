@@ -26,7 +26,7 @@ def _flatten(links: DataFrame) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """The component of every linked node: columns ``node`` and ``component``, its smallest node.
 
-    ``links`` has bigint columns ``a`` and ``b``; order, repeats and self-links do not matter.  Two star
+    The smallest nodes themselves have no row.  ``links`` has bigint columns ``a`` and ``b``; order, repeats and self-links do not matter.  Two star
     operations alternate until each node hangs on its component's smallest one, which takes few rounds
     even for long chains.  Each round is stored in the checkpoint folder and the one before it removed.
     """

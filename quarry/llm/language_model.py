@@ -115,7 +115,8 @@ class Block:
         words = np.empty(len(self.words), np.int64)
         words[self.order] = np.concatenate([_unpacked(x["words"], np.int64) for x in answers])
         pairs = np.concatenate([_unpacked(x["pairs"], np.int64) for x in answers])
-        return words[self.tokens], words[self.before], pairs[self.pair]
+        word, before = words[self.tokens], words[self.before]
+        return word, before, np.minimum(pairs[self.pair], np.minimum(word, before))
 
 
 def _requests(slices: int, bits: dict[str, int]):
@@ -208,7 +209,7 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     Reads ``doc_id`` and ``text``.  Words are parted by ASCII white space, without the case of A-Z, and each text
     ends with one more token; NULL is empty.  Returns one row per row: ``doc_id``, ``learned``, ``n_tokens``,
     ``n_known`` (tokens that occur in learned texts), ``train_tokens``, ``base_score`` (single words, one added to
-    each count) and ``score`` (the interpolated model).  If nothing is learned from, every token is as likely as any.
+    each count) and ``score`` (the interpolated model).  If nothing is learned from, texts of one length score alike.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(learned, F.lit(False)).alias("learned"))
     blocks = materialize(rows.mapInArrow(_blocks, BLOCK))

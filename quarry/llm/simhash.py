@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import chunks, numbered
+from quarry.llm.common import chunks, numbered, without_rows
 from quarry.llm.graph import components
 from quarry.session import materialize
 
@@ -107,5 +107,4 @@ def near_duplicates(docs: DataFrame, words: int = 3, bits: int = 2) -> DataFrame
 
 def drop_near_duplicates(docs: DataFrame, words: int = 3, bits: int = 2) -> DataFrame:
     """``docs`` with one row of each group of near duplicates; columns as before."""
-    dropped = near_duplicates(docs, words, bits).where(~F.col("kept")).select(F.col("row").alias("_row"))
-    return numbered(docs, "_row").join(dropped, "_row", "left_anti").drop("_row")
+    return without_rows(docs, near_duplicates(docs, words, bits).where(~F.col("kept")))

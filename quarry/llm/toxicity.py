@@ -54,7 +54,7 @@ class Sequences:
 
 def _excess(toxic: np.ndarray, other: np.ndarray, texts: tuple[int, int]) -> np.ndarray:
     """Log ratio of the shares of toxic and of other texts with a sequence, near 0 for rare ones."""
-    share = texts[0] / max(sum(texts), 1)
+    share = min(max(texts[0] / max(sum(texts), 1), 0.01), 0.99)
     return (np.log((toxic + PRIOR * share) / (texts[0] + PRIOR * share))
             - np.log((other + PRIOR * (1 - share)) / (texts[1] + PRIOR * (1 - share)))).astype(np.float32)
 
