@@ -21,7 +21,7 @@ def math_ops(col: Column, op: str, arg=None) -> Column:
     if op == "floor":
         return F.floor(col)
     if op == "div":
-        return (col / F.lit(arg)).cast("bigint")
+        return F.call_function("div", col, F.lit(arg))
     if op == "ln":
         return F.log(col)
     raise ValueError(op)

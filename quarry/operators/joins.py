@@ -1,5 +1,4 @@
-"""Joins.  Strategy is left to Catalyst and adaptive execution; only lookups
-with a proven size bound are broadcast explicitly (see ``bounded_broadcast``)."""
+"""Joins.  Strategy is left to Catalyst and adaptive execution."""
 
 from __future__ import annotations
 
@@ -9,29 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-class LookupTooLarge(ValueError):
-    """A side expected to be small enough to broadcast is not."""
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast hint for a lookup after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger side raises, so a
-    caller can fall back to a shuffled join instead of exhausting memory.
-    """
-    if df.limit(max_rows + 1).count() > max_rows:
-        raise LookupTooLarge(f"lookup has more than {max_rows} rows")
-    return F.broadcast(df)
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """``bounded_broadcast`` if the bound holds, else the plain side (shuffled join)."""
-    try:
-        return bounded_broadcast(df, max_rows)
-    except LookupTooLarge:
-        return df
-
-
 def inner_join(df: DataFrame, right: DataFrame, on) -> DataFrame:
     """Equi-join keeping matched rows."""
     return df.join(right, on, "inner")

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.aggregate import box_stats, histogram, presence_flags
-from quarry.operators.joins import bounded_broadcast
 from quarry.operators.profile import (cardinality_profile, duplicate_keys, negative_profile,
                                       null_profile, rule_violations)
 from quarry.operators.window import share_of_total
@@ -133,14 +132,11 @@ def one_hot_payment_types(payments: DataFrame,
 # ---------------------------------------------------------------- products, items, buyers
 
 def product_features(products: DataFrame, category_names: DataFrame) -> DataFrame:
-    """Complete products with volume and English category (own name when untranslated).
-
-    The category list is a small fixed lookup, broadcast after a size check.
-    """
+    """Complete products with volume and English category (own name when untranslated)."""
     needed = ["product_category_name", "product_description_lenght", "product_photos_qty",
               "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm"]
     complete = products.dropna(subset=needed)
-    names = bounded_broadcast(category_names.select("product_category_name", "product_category_name_english"))
+    names = category_names.select("product_category_name", "product_category_name_english")
     out = complete.join(names, "product_category_name", "left")
     return out.select("product_id",
                       F.coalesce("product_category_name_english", "product_category_name")

@@ -282,17 +282,18 @@ def line_ingredients(lines: DataFrame, recipes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("quantity"))
 
 
-def ingredient_labels(ingredients: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
-    """``Name: 2xBacon, Beef, ...`` per item, alphabetical by lower-cased topping name."""
+def ingredient_labels(lines: DataFrame, ingredients: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
+    """``Name: 2xBacon, Beef, ...`` per item, alphabetical by lower-cased topping name; only the name without toppings."""
     named = ingredients.join(_topping_names(toppings), "topping_id", "left")
     part = F.when(F.col("quantity") > 1, F.concat(F.col("quantity").cast("string"), F.lit("x"),
                                                   F.col("topping_name"))).otherwise(F.col("topping_name"))
     parts = named.select("order_id", "line_id", "product_id",
                          F.struct(F.lower("topping_name").alias("_k"), part.alias("_p")).alias("_s"))
+    parts = parts.unionByName(lines.select("order_id", "line_id", "product_id"), allowMissingColumns=True)
     per = parts.groupBy("order_id", "line_id", "product_id").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list("_s")), lambda s: s["_p"]), ", ").alias("_list"))
     return per.join(names.select("product_id", "product_name"), "product_id", "left").select(
-        "order_id", "line_id", F.concat_ws(": ", "product_name", "_list").alias("label"))
+        "order_id", "line_id", F.concat_ws(": ", "product_name", F.nullif("_list", F.lit(""))).alias("label"))
 
 
 def ingredient_usage(ingredients: DataFrame, runs: DataFrame, toppings: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import delivery as dl
 
@@ -12,74 +13,70 @@ RUNS = "order_id int, runner_id int, pickup_time string, distance string, durati
 
 @pytest.fixture(scope="module")
 def kitchen(spark):
-    # Orders made up for the test: '' and 'null' mean missing, units are free text,
-    # and lines 5 and 6 are two identical items of one order.
+    # Orders of a soup bar, made up for the test: '' and 'null' mean missing and units are free text.
     lines = spark.createDataFrame([
-        (1, 101, 1, "", "", "2021-01-01 18:05:02"),
-        (2, 101, 1, "null", "null", "2021-01-01 19:00:52"),
-        (3, 102, 1, "4", "1, 5", "2021-01-02 23:51:23"),
-        (3, 102, 2, None, "", "2021-01-02 23:51:23"),
-        (4, 103, 1, "4", "", "2021-01-04 13:23:46"),
-        (4, 103, 1, "4", "", "2021-01-04 13:23:46"),
-        (5, 104, 2, "2, 6", "1,4", "2021-01-08 21:00:29")], LINES)
+        (70, 9, 3, None, None, "2023-05-05 12:00:00"),
+        (70, 9, 4, "8", "", "2023-05-05 12:00:00"),
+        (71, 9, 4, "null", "5 6", "2023-05-05 12:30:00"),
+        (72, 8, 3, "2", "2", "2023-05-06 19:00:00"),
+        (73, 7, 5, "", "", "2023-05-07 20:00:00")], LINES)
     lines = dl.clean_lines(lines.withColumn("order_time", lines.order_time.cast("timestamp_ntz")))
     runs = spark.createDataFrame([
-        (1, 1, "2021-01-01 18:15:34", "20km", "32 minutes", ""),
-        (2, 1, "2021-01-01 19:10:54", "20km", "27 minutes", "null"),
-        (3, 2, "null", "null", "null", "Restaurant Cancellation"),
-        (4, 2, "2021-01-04 13:53:03", "23.4", "40", None),
-        (5, 3, "2021-01-08 21:30:45", "25km", "25mins", "")], RUNS)
-    recipes = spark.createDataFrame([(1, "1, 2, 3, 4, 5, 6"), (2, "4, 6, 7, 9, 11, 12")],
-                                    "product_id int, toppings string")
+        (70, 1, "2023-05-05 12:12:00", "6 km", "12 mins", None),
+        (71, 1, "2023-05-05 12:36:00", "9km", "20", "null"),
+        (72, 2, "2023-05-06 19:09:00", "7.5", "15min", ""),
+        (73, 2, None, "", None, "Road closed")], RUNS)
+    recipes = spark.createDataFrame([(3, "1, 2, 3"), (4, "2, 5, 8")], "product_id int, toppings string")
     return lines, runs, recipes
 
 
 def test_counts_and_runners(kitchen):
     lines, runs, _ = kitchen
-    assert tuple(dl.order_counts(lines).first()) == (7, 5, 4)
-    assert {r.runner_id: r.deliveries for r in dl.deliveries_per_runner(runs).collect()} == {1: 2, 2: 1, 3: 1}
-    assert {r.product_id: r.items for r in dl.delivered_by_product(lines, runs).collect()} == {1: 4, 2: 1}
+    assert tuple(dl.order_counts(lines).first()) == (5, 4, 3)
+    assert {r.runner_id: r.deliveries for r in dl.deliveries_per_runner(runs).collect()} == {1: 2, 2: 1}
+    assert {r.product_id: r.items for r in dl.delivered_by_product(lines, runs).collect()} == {3: 2, 4: 2}
     rate = {r.runner_id: (r.runs, r.delivered, r.pct) for r in dl.runner_success_rate(runs).collect()}
-    assert rate == {1: (2, 2, 100), 2: (2, 1, 50), 3: (1, 1, 100)}
+    assert rate == {1: (2, 2, 100), 2: (2, 1, 50)}
 
 
 def test_changes_latency_and_speed(kitchen):
     lines, runs, _ = kitchen
     ch = {r.customer_id: (r.changed, r.unchanged, r.both) for r in dl.change_counts(lines, runs).collect()}
-    assert ch == {101: (0, 2, 0), 103: (2, 0, 0), 104: (1, 0, 1)}
+    assert ch == {9: (2, 1, 0), 8: (1, 0, 1)}
     lat = {r.runner_id: (r.orders, r.mean_minutes) for r in dl.pickup_latency(lines, runs).collect()}
-    assert lat[None] == (4, 19.75) and lat[1] == (2, 10.0)
+    assert lat == {None: (3, 9.0), 1: (2, 9.0), 2: (1, 9.0)}
     speed = {r.order_id: r.speed_kmh for r in dl.delivery_speed(runs).collect()}
-    assert speed == {1: 37.5, 2: 44.4, 4: 35.1, 5: 60.0}
+    assert speed == {70: 30.0, 71: 27.0, 72: 30.0}
     assert tuple(dl.largest_order(lines, runs).first()) == (2, 1)
 
 
 def test_revenue_and_ingredients(kitchen):
     lines, runs, recipes = kitchen
-    assert tuple(dl.base_revenue(lines, runs).first()) == (5, 58)
-    assert dl.revenue_with_extras(lines, runs).first().revenue == 60
-    ing = {(r.order_id, r.topping_id): r.quantity for r in dl.line_ingredients(lines, recipes).collect()
-           if r.order_id == 5}
-    assert ing == {(5, 4): 2, (5, 7): 1, (5, 9): 1, (5, 11): 1, (5, 12): 1, (5, 1): 1}
-    net = dl.net_revenue(lines, runs, per_km=0.30).first()
-    assert (net.revenue, net.runner_pay, net.net) == (58.0, 26.52, 31.48)
+    price = lambda product: F.when(product == 3, 12).otherwise(10)
+    assert tuple(dl.base_revenue(lines, runs, price).first()) == (4, 44)
+    assert dl.revenue_with_extras(lines, runs, price).first().revenue == 47
+    ing = {r.topping_id: r.quantity for r in dl.line_ingredients(lines, recipes).collect() if r.order_id == 71}
+    assert ing == {2: 1, 5: 2, 6: 1, 8: 1}
+    net = dl.net_revenue(lines, runs, price, per_km=0.30).first()
+    assert (net.revenue, net.runner_pay, net.net) == (44.0, 6.75, 37.25)
     assert dl.weekly_signups(
-        lines.sparkSession.createDataFrame([(1, dt.date(2021, 1, 1)), (2, dt.date(2021, 1, 3)),
-                                            (3, dt.date(2021, 1, 8))], "runner_id int, registration_date date"),
-        "2021-01-01").count() == 2
+        lines.sparkSession.createDataFrame([(1, dt.date(2023, 3, 6)), (2, dt.date(2023, 3, 12)),
+                                            (3, dt.date(2023, 3, 13))], "runner_id int, registration_date date"),
+        "2023-03-06").count() == 2
 
 
 def test_item_labels(kitchen, spark):
     lines, runs, recipes = kitchen
-    names = spark.createDataFrame([(1, "Meat"), (2, "Veg")], "product_id int, product_name string")
-    toppings = spark.createDataFrame([(i, n) for i, n in enumerate(
-        ["Bacon", "BBQ", "beef", "Cheese", "Chicken", "Mushrooms", "Onions", "Pepperoni", "Peppers",
-         "Salami", "Tomatoes", "Sauce"], start=1)], "topping_id int, topping_name string")
+    names = spark.createDataFrame([(3, "Broth"), (4, "Salad"), (5, "Surprise")], "product_id int, product_name string")
+    toppings = spark.createDataFrame([(1, "Leek"), (2, "Egg"), (3, "tofu"), (5, "Basil"), (6, "Radish"), (8, "Almond")],
+                                     "topping_id int, topping_name string")
     labels = {(r.order_id, r.line_id): r.label for r in dl.order_item_labels(lines, names, toppings).collect()}
-    assert labels[(5, 1)] == "Veg - Exclude BBQ, Mushrooms - Extra Bacon, Cheese"
-    assert labels[(1, 1)] == "Meat"
+    assert labels[(72, 1)] == "Broth - Exclude Egg - Extra Egg"
+    assert labels[(71, 1)] == "Salad - Extra Basil, Radish"
     ing = dl.line_ingredients(lines, recipes)
-    text = {(r.order_id, r.line_id): r.label for r in dl.ingredient_labels(ing, names, toppings).collect()}
-    assert text[(5, 1)] == "Veg: Bacon, 2xCheese, Onions, Peppers, Sauce, Tomatoes"
+    text = {(r.order_id, r.line_id): r.label for r in dl.ingredient_labels(lines, ing, names, toppings).collect()}
+    assert len(text) == 5
+    assert text[(71, 1)] == "Salad: Almond, 2xBasil, Egg, Radish"
+    assert text[(73, 1)] == "Surprise"
     usage = dl.ingredient_usage(ing, runs, toppings).collect()
     assert usage[0].quantity >= usage[-1].quantity

@@ -14,16 +14,15 @@ def _d(s):
 
 @pytest.fixture(scope="module")
 def diner(spark):
-    # Three diners and a three-item menu, made up for the test.
+    # Three guests and the menu of a tea room, made up for the test; item 7 is not on the menu.
     sales = spark.createDataFrame([
-        ("A", _d("2021-01-01"), 1), ("A", _d("2021-01-01"), 2), ("A", _d("2021-01-07"), 2),
-        ("A", _d("2021-01-10"), 3), ("A", _d("2021-01-11"), 3), ("A", _d("2021-01-11"), 3),
-        ("B", _d("2021-01-01"), 2), ("B", _d("2021-01-02"), 2), ("B", _d("2021-01-04"), 1),
-        ("B", _d("2021-01-11"), 1), ("B", _d("2021-01-16"), 3), ("C", _d("2021-01-01"), 3),
-        ("C", _d("2021-01-01"), 9)], "customer_id string, order_date date, product_id int")
-    menu = spark.createDataFrame([(1, "sushi", 10.0), (2, "curry", 15.0), (3, "ramen", 12.0)],
+        ("P", _d("2022-09-03"), 1), ("P", _d("2022-09-03"), 3), ("P", _d("2022-09-10"), 2),
+        ("P", _d("2022-09-12"), 3), ("P", _d("2022-09-12"), 3), ("Q", _d("2022-09-04"), 2),
+        ("Q", _d("2022-09-05"), 2), ("Q", _d("2022-09-20"), 1), ("R", _d("2022-09-06"), 3),
+        ("R", _d("2022-09-06"), 7)], "customer_id string, order_date date, product_id int")
+    menu = spark.createDataFrame([(1, "soup", 4.0), (2, "tart", 6.0), (3, "tea", 3.0)],
                                  "product_id int, product_name string, price double")
-    members = spark.createDataFrame([("A", _d("2021-01-07")), ("B", _d("2021-01-09"))],
+    members = spark.createDataFrame([("P", _d("2022-09-09")), ("Q", _d("2022-09-15"))],
                                     "customer_id string, join_date date")
     return sales, menu, members
 
@@ -31,28 +30,28 @@ def diner(spark):
 def test_spend_visits_and_favourites(diner):
     sales, menu, members = diner
     assert {r.customer_id: r.spend for r in loyalty.customer_spend(sales, menu).collect()} == \
-        {"A": 76.0, "B": 62.0, "C": 12.0}
-    assert {r.customer_id: r.days for r in loyalty.visit_days(sales, menu).collect()} == {"A": 4, "B": 5, "C": 1}
+        {"P": 19.0, "Q": 16.0, "R": 3.0}
+    assert {r.customer_id: r.days for r in loyalty.visit_days(sales, menu).collect()} == {"P": 3, "Q": 3, "R": 1}
     first = sorted((r.customer_id, r.product_id) for r in loyalty.first_purchase(sales, menu).collect())
-    assert first == [("A", 1), ("A", 2), ("B", 2), ("C", 3)]
+    assert first == [("P", 1), ("P", 3), ("Q", 2), ("R", 3)]
     fav = sorted((r.customer_id, r.product_id) for r in loyalty.favourite_item(sales, menu).collect())
-    assert fav == [("A", 3), ("B", 1), ("B", 2), ("C", 3)]
+    assert fav == [("P", 3), ("Q", 2), ("R", 3)]
     pop = {r.product_id: (r.purchases, r.rank) for r in loyalty.item_popularity(sales, menu).collect()}
-    assert pop == {3: (5, 1), 2: (4, 2), 1: (3, 3)}
+    assert pop == {3: (4, 1), 2: (3, 2), 1: (2, 3)}
 
 
 def test_member_questions(diner):
     sales, menu, members = diner
     fm = sorted((r.customer_id, r.product_id, r.order_date) for r in
                 loyalty.first_member_purchase(sales, menu, members).collect())
-    assert fm == [("A", 2, _d("2021-01-07")), ("B", 1, _d("2021-01-11"))]
+    assert fm == [("P", 2, _d("2022-09-10")), ("Q", 1, _d("2022-09-20"))]
     pre = {r.customer_id: (r.items, r.spend) for r in loyalty.pre_member_spend(sales, menu, members).collect()}
-    assert pre == {"A": (2, 25.0), "B": (3, 40.0)}
-    pts = {r.customer_id: r.points for r in loyalty.promo_points(sales, menu, members, "2021-01-31").collect()}
-    # A: sushi 200 + curry 150 + curry in the first week 300 + ramen 12x20 x3 = 1370.
-    # B: curry 150 + 150 + sushi 200 (signature) + sushi 200 + ramen the day after the first week 120 = 820.
-    assert pts == {"A": 1370.0, "B": 820.0}
-    assert {r.customer_id: r.points for r in loyalty.loyalty_points(sales, menu).collect()}["A"] == 860.0
+    assert pre == {"P": (2, 7.0), "Q": (2, 12.0)}
+    pts = {r.customer_id: r.points for r in loyalty.promo_points(sales, menu, members, "2022-09-30").collect()}
+    # Soup always counts double, and so does all that is bought in a member's first week.
+    # P: soup 80, tea 30, then in that week tart 120 and tea 60 + 60.  Q: tart 60 + 60, soup 80.
+    assert pts == {"P": 350.0, "Q": 200.0}
+    assert {r.customer_id: r.points for r in loyalty.loyalty_points(sales, menu).collect()}["P"] == 230.0
 
 
 def test_catalog_cleaning_and_summaries(spark):

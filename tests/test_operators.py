@@ -52,8 +52,6 @@ def test_joins(spark):
     upd = {r.k: r.w for r in joins.update_from(a, b, ["k"], "w", "w", default=0).collect()}
     assert upd == {1: 10, 2: 0, 3: None}
     assert joins.anti_join(a, b, "k").count() == 1 and joins.semi_join(a, b, "k").count() == 2
-    with pytest.raises(joins.LookupTooLarge):
-        joins.bounded_broadcast(a, max_rows=2)
     ev = spark.createDataFrame([(1, 0, 5), (1, 3, 9), (1, 3, 12), (2, 0, 1)], "c int, s int, t int")
     m = joins.milestone_join(ev, "c", "s", "t", 0, 3).collect()
     assert [(r.c, r.start_time, r.end_time) for r in m] == [(1, 5, 9)]
