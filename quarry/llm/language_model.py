@@ -2,7 +2,7 @@
 
 The corpus is kept as blocks of numbered words.  Each block asks for the counts of the distinct words and word
 pairs it holds, in slices by hash, so a word is asked for once a block however often it occurs.  Each slice adds up
-what all blocks hold and answers.  With its counts a block is scored on its own.
+what all blocks hold and answers.  From then on only the counts of each token are kept, and a block is scored on its own.
 
 The probability of a word after another mixes the pair's share of what followed the first word, the word's share
 of all tokens, and an equal share for each known word.  The weights depend on how often the first word occurs.
@@ -30,17 +30,24 @@ SPARE_BITS = {"words": 24, "pairs": 16}  # one is taken for another with a chanc
 BUCKETS = 48  # contexts by the binary logarithm of their count
 PER_OCTAVE = 4  # steps in which probabilities are told apart when weights are learned
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-BLOCK = "block bigint, doc_ids array<bigint>, learned array<boolean>, ends array<bigint>, words binary, tokens binary"
+TEXTS = "doc_ids array<bigint>, learned array<boolean>, ends array<bigint>"
+TEXT_FIELDS = [("doc_ids", pa.list_(pa.int64())), ("learned", pa.list_(pa.bool_())), ("ends", pa.list_(pa.int64()))]
+BLOCK = f"block bigint, {TEXTS}, words binary, tokens binary"
+COUNTED = f"{TEXTS}, words binary, pairs binary, types bigint, tokens bigint"
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Bytes of like weight together, which compress well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+    """Compressed, with bytes of like weight together."""
+    import zstandard
+
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes())
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    import zstandard
+
+    values = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(values.T).view(kind).ravel()
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -52,7 +59,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents as numbered words, some hundred thousand tokens a row; number 0 ends a text."""
-    import xxhash
+    import zstandard
 
     place = count(TaskContext.get().partitionId() << 32)
 
@@ -62,14 +69,12 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return numbers, [], [], [], 0
 
     def row():
-        words = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))
         ends = np.cumsum([len(text) for text in tokens])
         return pa.RecordBatch.from_pylist([{
             "block": next(place), "doc_ids": keys, "learned": learned, "ends": ends.tolist(),
-            "words": words.tobytes(), "tokens": _packed(np.concatenate(tokens))}], schema=schema)
+            "words": zstandard.compress(b"\n".join(numbers)), "tokens": _packed(np.concatenate(tokens))}], schema=schema)
 
-    schema = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("learned", pa.list_(pa.bool_())),
-                        ("ends", pa.list_(pa.int64())), ("words", pa.binary()), ("tokens", pa.binary())])
+    schema = pa.schema([("block", pa.int64()), *TEXT_FIELDS, ("words", pa.binary()), ("tokens", pa.binary())])
     numbers, keys, learned, tokens, size = start()
     for batch in batches:
         ids, marks = batch["doc_id"].to_pylist(), batch["learned"].to_pylist()
@@ -91,14 +96,16 @@ class Block:
     """The tokens of a block, its distinct words and pairs by hashes of some ``bits``, and which texts are learned from."""
 
     def __init__(self, row: dict, bits: dict[str, int]):
-        self.keys, self.ends = row["doc_ids"], np.array(row["ends"])
-        words, self.tokens = np.frombuffer(row["words"], np.uint64), _unpacked(row["tokens"], np.int32)
-        self.starts = np.append(0, self.ends[:-1])
-        self.learned = np.repeat(np.array(row["learned"]), self.ends - self.starts)
-        self.before = np.append(0, self.tokens[:-1])  # the end of a text, or nothing, stands before the next
+        import xxhash
+        import zstandard
+
+        texts = zstandard.decompress(row["words"]).split(b"\n")
+        words, self.tokens = np.fromiter(map(xxhash.xxh64_intdigest, texts), np.uint64, len(texts)), _unpacked(row["tokens"], np.int32)
+        self.learned = np.repeat(np.array(row["learned"]), np.diff(row["ends"], prepend=0))
+        before = np.append(0, self.tokens[:-1])  # the end of a text, or nothing, stands before the next
         first = words * FACTOR
         first = (first ^ first >> np.uint64(32)) * FACTOR
-        self.pairs, self.pair = np.unique((first[self.before] + words[self.tokens]) >> np.uint64(64 - bits["pairs"]),
+        self.pairs, self.pair = np.unique((first[before] + words[self.tokens]) >> np.uint64(64 - bits["pairs"]),
                                           return_inverse=True)
         self.words = words >> np.uint64(64 - bits["words"])
         self.order = np.argsort(self.words)
@@ -109,14 +116,13 @@ class Block:
         return ((self.words[self.order], words[self.order]),
                 (self.pairs, np.bincount(self.pair[self.learned], minlength=len(self.pairs))))
 
-    def counted(self, answers: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token the corpus counts of its word, of the word before and of both together."""
+    def counted(self, answers: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+        """For each token the corpus counts of its word, and of its word after the one before."""
         answers = sorted(answers, key=lambda x: x["slice"])
         words = np.empty(len(self.words), np.int64)
         words[self.order] = np.concatenate([_unpacked(x["words"], np.int64) for x in answers])
         pairs = np.concatenate([_unpacked(x["pairs"], np.int64) for x in answers])
-        word, before = words[self.tokens], words[self.before]
-        return word, before, np.minimum(pairs[self.pair], np.minimum(word, before))
+        return words[self.tokens], pairs[self.pair]
 
 
 def _requests(slices: int, bits: dict[str, int]):
@@ -152,11 +158,32 @@ def _answer(asked: pa.Table) -> pa.Table:
     return pa.table(rows).select(["slice", "block", "words", "pairs", "types", "tokens"])
 
 
+def _counts(bits: dict[str, int]):
+    """Blocks with the corpus counts of each token in place of its word."""
+    schema = pa.schema([*TEXT_FIELDS, ("words", pa.binary()), ("pairs", pa.binary()), ("types", pa.int64()), ("tokens", pa.int64())])
+
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            words, pairs = Block(row, bits).counted(row["answers"])
+            yield pa.RecordBatch.from_pylist([{
+                **{name: row[name] for name in ("doc_ids", "learned", "ends")}, "words": _packed(words), "pairs": _packed(pairs),
+                **{name: sum(x[name] for x in row["answers"]) for name in ("types", "tokens")}}], schema=schema)
+
+    return take
+
+
+def _token_counts(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token the corpus counts of its word, of the word before and of both together."""
+    word = _unpacked(row["words"], np.int64)
+    before = np.roll(word, 1)  # a block ends with the end of a text, which also stands before its first word
+    return word, before, np.minimum(_unpacked(row["pairs"], np.int64), np.minimum(word, before))
+
+
 def _bucket(before: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(before + 1), BUCKETS - 1).astype(np.int64)
 
 
-def _observed(tokens: int, bits: dict[str, int]):
+def _observed(tokens: int):
     """How often learned texts show each context bucket with each pair of left-out shares, in steps."""
     def step(part: np.ndarray, whole: np.ndarray | int) -> np.ndarray:
         share = np.divide(part, whole, out=np.zeros(len(part)), where=part > 0)
@@ -164,8 +191,8 @@ def _observed(tokens: int, bits: dict[str, int]):
 
     def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            block = Block(row, bits)
-            word, before, pair = (x[block.learned] - 1 for x in block.counted(row["answers"]))
+            learned = np.repeat(np.array(row["learned"]), np.diff(row["ends"], prepend=0))
+            word, before, pair = (x[learned] - 1 for x in _token_counts(row))
             keys = np.stack([_bucket(before), step(pair, before), step(word, max(tokens - 1, 1))])
             packed, n = np.unique(((keys[0] << 40) + (keys[1] + 2**19 << 20) + keys[2] + 2**19), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(packed), pa.array(n)], ["seen", "n"])
@@ -187,17 +214,18 @@ def learn_weights(seen: np.ndarray, n: np.ndarray, types: int, rounds: int = 60)
     return weights
 
 
-def _scores(tokens: int, types: int, weights: np.ndarray, bits: dict[str, int]):
+def _scores(tokens: int, types: int, weights: np.ndarray):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            block = Block(row, bits)
-            word, before, pair = block.counted(row["answers"])
+            word, before, pair = _token_counts(row)
+            ends = np.array(row["ends"])
+            starts = np.append(0, ends[:-1])
             mix = weights[_bucket(before)]
             chance = mix[:, 0] * pair / np.maximum(before, 1) + mix[:, 1] * word / max(tokens, 1) + mix[:, 2] / (types + 1)
             base = np.log10((word + 1) / (tokens + types + 1))
-            sums = [np.add.reduceat(x, block.starts) for x in ((word > 0).astype(np.int64), base, np.log10(chance))]
+            sums = [np.add.reduceat(x, starts) for x in ((word > 0).astype(np.int64), base, np.log10(chance))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(block.keys, pa.int64()), pa.array(row["learned"]), pa.array(block.ends - block.starts),
+                [pa.array(row["doc_ids"], pa.int64()), pa.array(row["learned"]), pa.array(ends - starts),
                  *map(pa.array, sums)], ["doc_id", "learned", "n_tokens", "n_known", "base_score", "score"])
 
     return score
@@ -220,12 +248,12 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     answers = asked.groupBy("slice").applyInArrow(
         _answer, "slice bigint, block bigint, words binary, pairs binary, types bigint, tokens bigint")
     own = answers.groupBy("block").agg(F.collect_list(F.struct(*answers.drop("block").columns)).alias("answers"))
-    counted = materialize(blocks.join(own, "block"))
+    counted = materialize(blocks.join(own, "block").mapInArrow(_counts(bits), COUNTED))
     release(blocks)
-    types, tokens = counted.select(F.explode("answers").alias("x")).agg(F.sum("x.types"), F.sum("x.tokens")).first()
+    types, tokens = counted.agg(F.sum("types"), F.sum("tokens")).first()
     types, tokens = types or 0, tokens or 0
-    seen = counted.mapInArrow(_observed(tokens, bits), "seen bigint, n bigint").groupBy("seen").agg(F.sum("n").alias("n")).toArrow()
+    seen = counted.mapInArrow(_observed(tokens), "seen bigint, n bigint").groupBy("seen").agg(F.sum("n").alias("n")).toArrow()
     weights = learn_weights(seen["seen"].to_numpy(), seen["n"].to_numpy(), types)
-    return (counted.mapInArrow(_scores(tokens, types, weights, bits), "doc_id bigint, learned boolean, n_tokens bigint, "
+    return (counted.mapInArrow(_scores(tokens, types, weights), "doc_id bigint, learned boolean, n_tokens bigint, "
                                                                 "n_known bigint, base_score double, score double")
             .withColumn("train_tokens", F.lit(tokens).cast("long")))
