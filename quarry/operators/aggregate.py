@@ -155,8 +155,10 @@ def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
     lo = df.select(F.min(v)).scalar()
     hi = df.select(F.max(v)).scalar()
     width = (hi - lo) / F.lit(float(bins))
-    raw = F.when(hi == lo, F.lit(1)).otherwise(
-        F.least(F.floor((v - lo) / width).cast("int") + 1, F.lit(bins)))
+    near = F.least(F.floor((v - lo) / width).cast("int") + 1, F.lit(bins))
+    # The quotient is rounded, so a value next to an edge is compared with the edges themselves.
+    raw = (F.when(hi == lo, F.lit(1)).when(v < lo + (near - 1) * width, near - 1)
+           .when((v >= lo + near * width) & (near < bins), near + 1).otherwise(near))
     counts = (df.where(v.isNotNull()).groupBy(raw.alias("bin"))
               .agg(F.count(F.lit(1)).alias("rows")))
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))

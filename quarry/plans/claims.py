@@ -36,7 +36,10 @@ def recode_claims(claims: DataFrame) -> DataFrame:
 
 
 def claims_analysis(claims: DataFrame, holdout: int = 1000, seed: int = 42) -> DataFrame:
-    """Canonical correlations, two Hotelling tests on log amounts and discriminant holdout accuracy."""
+    """Canonical correlations, two Hotelling tests on log amounts and discriminant holdout accuracy.
+
+    ``lda_accuracy`` is measured on ``holdout`` rows; it is NULL if fewer than that remain to fit the model.
+    """
     c = recode_claims(claims)
     cc = mv.canonical_correlation(c, X_TRAITS, Y_TRAITS)
     stats = {"cc1": float(cc.corr[0]), "cc2": float(cc.corr[1])}
@@ -44,14 +47,14 @@ def claims_analysis(claims: DataFrame, holdout: int = 1000, seed: int = 42) -> D
         h = hotelling_t2(c, ["log_claim_amount", "log_car_value"], group)
         stats.update({f"t2_{name}": h["t2"], f"f_{name}": h["f"], f"df1_{name}": h["df1"],
                       f"df2_{name}": h["df2"], f"p_{name}": h["p"]})
-    # A table smaller than three holdouts keeps two thirds of its rows for training.
-    n = c.count()
-    split = train_test_split_count(c, "claim_id", min(holdout, n // 3), seed)
-    model = mv.fit_linear_discriminant(split.where(F.col("side") == "train"), LDA_FEATURES,
-                                       "Claim_Amount_Indicator")
-    test = mv.discriminant_scores(split.where(F.col("side") == "test"), model, ["Claim_Amount_Indicator"])
-    acc = metric_row(test, "Claim_Amount_Indicator", "predicted", (0, 1)).first()["accuracy"]
-    stats["lda_accuracy"] = float(acc)
+    stats["lda_accuracy"] = None
+    if c.count() >= 2 * holdout:
+        split = train_test_split_count(c, "claim_id", holdout, seed)
+        model = mv.fit_linear_discriminant(split.where(F.col("side") == "train"), LDA_FEATURES,
+                                           "Claim_Amount_Indicator")
+        test = mv.discriminant_scores(split.where(F.col("side") == "test"), model, ["Claim_Amount_Indicator"])
+        acc = metric_row(test, "Claim_Amount_Indicator", "predicted", (0, 1)).first()["accuracy"]
+        stats["lda_accuracy"] = float(acc)
     return claims.sparkSession.createDataFrame(list(stats.items()), "statistic string, value double")
 
 

@@ -1,6 +1,7 @@
 """Document quality classification with and without topic features from the text.
 
-Text is tokenised and counted with Spark ML; a 10-topic LDA model is fitted
+Text is tokenised and its words are counted by hash, so that none is left out
+however large the vocabulary; a 10-topic LDA model is fitted
 on the training documents only; two logistic models (metadata only, and
 metadata plus topic weights) share one repeatable split by document id.
 """
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,9 +52,9 @@ def topic_classifier(documents: DataFrame, labels: DataFrame, topics: int = 10,
     train, test = split.where("side = 'train'"), split.where("side = 'test'")
     text = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="_tokens", pattern=r"\W+", toLowercase=True),
-        CountVectorizer(inputCol="_tokens", outputCol="_counts", vocabSize=20000, minDF=2.0),
+        HashingTF(inputCol="_tokens", outputCol="_counts", numFeatures=2**18),
         LDA(k=topics, maxIter=20, seed=seed, featuresCol="_counts", topicDistributionCol="topics",
-            optimizer="online")]).fit(train.withColumn("text", F.coalesce("text", F.lit(""))))
+            optimizer="online", subsamplingRate=1.0)]).fit(train.withColumn("text", F.coalesce("text", F.lit(""))))
     with_topics = lambda df: text.transform(df.withColumn("text", F.coalesce("text", F.lit(""))))
     out = None
     for name, cols in (("metadata", meta_cols), ("metadata_topics", meta_cols + ["topics"])):
