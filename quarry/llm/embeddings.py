@@ -2,7 +2,8 @@
 
 Principal directions are rotated so that the signs of the rotated vectors lose as little as possible.  The
 codes are cut into parts, one table for each; vectors that nearly agree in a part are compared by the whole
-code, and those that are close by the vectors themselves.
+code, and those that are close by the vectors themselves.  More vectors need wider parts, in which fewer close
+vectors agree, so further rotations are learned for as many tables as it takes to find them all the same.
 """
 
 from __future__ import annotations
@@ -23,13 +24,14 @@ from quarry.session import materialize
 SAMPLE = 8192
 ROUNDS = 50
 FAR_BITS = 0.33  # share of differing bits from which pairs are not compared; at cosine 0.9 about 0.14 differ
+MISSED = 0.01  # share of pairs just at the least cosine that may agree in no table
 
 
-def learn_rotation(vectors: np.ndarray, bits: int, rounds: int = ROUNDS) -> np.ndarray:
-    """A matrix whose products' signs are balanced codes of ``vectors`` (unit rows)."""
+def learn_rotation(vectors: np.ndarray, bits: int, rounds: int = ROUNDS, seed: int = 0) -> np.ndarray:
+    """A matrix whose products' signs are balanced codes of ``vectors`` (unit rows); each ``seed`` gives another."""
     _, _, directions = np.linalg.svd(vectors.T @ vectors)
     flat = vectors @ directions[:bits].T
-    rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(bits, bits)))[0]
+    rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(bits, bits)))[0]
     for _ in range(rounds):
         left, _, right = np.linalg.svd(np.where(flat @ rotation >= 0, 1.0, -1.0).T @ flat)
         rotation = (left @ right).T
@@ -46,16 +48,18 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def codes(matrix: np.ndarray):
-    """A column function: a vector to the signs of its product with ``matrix``, as a long."""
+def codes(matrix: np.ndarray, width: int):
+    """A column function: a vector to the signs of its products with ``matrix``, a long for each ``width`` of them."""
+    longs = matrix.shape[1] // width
 
-    @F.arrow_udf("bigint")
+    @F.arrow_udf("array<bigint>")
     def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            signs = np.zeros((len(batch), 64), bool)
+            signs = np.zeros((len(batch), longs, 64), bool)
             if len(batch):
-                signs[:, : matrix.shape[1]] = _unit(_rows(batch)) @ matrix >= 0
-            yield pa.array(np.packbits(signs, axis=1, bitorder="little").view(np.int64).ravel())
+                signs[:, :, :width] = (_unit(_rows(batch)) @ matrix >= 0).reshape(len(batch), longs, width)
+            values = np.packbits(signs, axis=2, bitorder="little").view(np.int64).ravel()
+            yield pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * longs, values)
 
     return code
 
@@ -66,20 +70,36 @@ def cosine(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array((_unit(_rows(a)) * _unit(_rows(b))).sum(1) if len(a) else np.empty(0))
 
 
-def close_codes(coded: DataFrame, count: int, bits: int) -> DataFrame:
+def table_sizes(count: int, bits: int, least: float) -> tuple[int, int]:
+    """Bits of a part, and the number of tables, for ``count`` vectors with codes of ``bits``.
+
+    Parts have as many bits as it takes to number the vectors, so a table entry holds few of them.  Each bit
+    differs for a share of pairs that is their angle over pi; from this follows how many pairs at the cosine
+    ``least`` differ in more than two bits of a part, and how many tables leave only ``MISSED`` of them out.
+    """
+    width = min(bits, 32, max(8, math.ceil(math.log2(max(count, 2)))))
+    differ = math.acos(least) / math.pi
+    found = sum(math.comb(width, n) * differ**n * (1 - differ) ** (width - n) for n in range(3))
+    needed = math.ceil(math.log(MISSED) / math.log1p(-found)) if found < 1 else 1
+    return width, max(needed, bits // width)
+
+
+def close_codes(vectors: DataFrame, sample: np.ndarray, count: int, least: float) -> DataFrame:
     """Pairs ``a`` < ``b`` of ``node`` whose codes agree but for two bits in some part and are close as a whole.
 
-    Parts have about as many bits as it takes to number the codes, so a table entry holds few of them.
+    ``vectors`` has columns ``node`` and ``vector``, about ``count`` rows in all; the codes are learned from
+    ``sample`` (unit rows).
     """
-    tables = max(1, bits // min(32, max(8, math.ceil(math.log2(max(count, 2))))))
-    cuts = [round(i * bits / tables) for i in range(tables + 1)]
-    entries = []
-    for table, (low, high) in enumerate(zip(cuts, cuts[1:])):
-        part = F.shiftrightunsigned("code", low).bitwiseAND(F.lit((1 << (high - low)) - 1))
-        flips = F.array(*[F.lit(x).cast("long") for x in (0, *(1 << i for i in range(high - low)))])
-        entries.append(F.struct(F.lit(table).alias("table"), part.alias("part"), flips.alias("flips")))
-    entered = (coded.select("node", "code", F.explode(F.array(*entries)).alias("entry"))
-               .select("node", "code", "entry.table", "entry.part", F.explode("entry.flips").alias("flip"))
+    bits = min(64, sample.shape[1])
+    width, tables = table_sizes(count, bits, least)
+    parts = bits // width
+    rotations = [learn_rotation(sample, bits, seed=seed) for seed in range(math.ceil(tables / parts))]
+    cut = np.concatenate([rotation[:, :parts * width] for rotation in rotations], 1)[:, :tables * width]
+    coded = materialize(vectors.select("node", codes(rotations[0], bits)("vector")[0].alias("code"),
+                                       codes(cut, width)("vector").alias("parts")))
+    flips = F.array(*[F.lit(x).cast("long") for x in (0, *(1 << i for i in range(width)))])
+    entered = (coded.select("node", "code", F.posexplode("parts").alias("table", "part"))
+               .select("node", "code", "table", "part", F.explode(flips).alias("flip"))
                .select("node", "code", "table", F.col("part").bitwiseXOR(F.col("flip")).alias("part")))
     one, two = (entered.withColumnsRenamed({"node": x, "code": f"code_{x}"}) for x in "ab")
     return (one.join(two, ["table", "part"])
@@ -94,7 +114,7 @@ def near_vectors(vectors: DataFrame, key: str, column: str, least: float = 0.9)
     Returns for each row ``key``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest
     key reachable by links) and ``kept`` (the key is that one).  Rows whose vector is NULL, empty, all zero, of
     another length than most, or has a NULL or non-finite value link with nothing.  Equal vectors are
-    searched once.  The rotation is learned from ``SAMPLE`` vectors at most; all others are only coded.
+    searched once.  Rotations are learned from ``SAMPLE`` vectors at most; all others are only coded.
     """
     value = F.col("vector")
     rows = numbered(vectors.select(F.col(key).alias("key"), F.col(column).alias("vector")), "row")
@@ -109,10 +129,7 @@ def near_vectors(vectors: DataFrame, key: str, column: str, least: float = 0.9)
         return alone.withColumn("kept", F.lit(True))
 
     sample = classes.orderBy(F.xxhash64("node")).limit(SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
-    bits = min(64, usual.n)
-    code = codes(learn_rotation(_unit(_rows(sample)), bits))
-    coded = materialize(classes.select("node", code("vector").alias("code")))
-    pairs = close_codes(coded, coded.count(), bits)
+    pairs = close_codes(classes.select("node", "vector"), _unit(_rows(sample)), classes.count(), least)
     sides = [classes.select(F.col("node").alias(x), F.col("vector").alias(f"vector_{x}"), F.col("size").alias(f"size_{x}"))
              for x in "ab"]
     links = materialize(pairs.join(sides[0], "a").join(sides[1], "b")

@@ -72,6 +72,19 @@ def test_near_vectors_match_brute_force(spark):
     assert embeddings.near_vectors(frame.limit(0), "id", "v").count() == 0
 
 
+@pytest.mark.parametrize("count", [1_000, 100_000, 3_000_000])
+def test_close_codes_find_pairs_at_the_threshold_in_tables_of_any_size(spark, count):
+    draw = np.random.default_rng(6)
+    one, other = draw.normal(size=(2, 1000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    points = np.concatenate([one, 0.9 * one + np.sqrt(1 - 0.9**2) * other])
+    frame = spark.createDataFrame(list(enumerate(points.tolist())), "node bigint, vector array<double>")
+    pairs = embeddings.close_codes(frame, points, count, 0.9)
+    assert pairs.where(F.col("b") == F.col("a") + 1000).count() >= 0.97 * 1000
+
+
 def test_exact_duplicates_match_sql(spark, small_dir, odd_dir):
     for folder in (small_dir, odd_dir):
         assert_same_rows(queries.exact_duplicates(spark, folder), *reference_rows(queries.EXACT_DUPLICATES_SQL, folder))
