@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from quarry.llm.common import chunks
 
 BITS = 18
+WORDS = 2  # longest n-gram of words
 SHAPES = 3  # longest n-gram of shapes
 MAX_WORDS = 300_000
 REPEATED = np.uint64(7)
@@ -60,11 +61,13 @@ class Indicators:
         again = np.zeros(len(ids), bool)
         again[1:] = (ids[1:] == ids[:-1]) & (owner[1:] == owner[:-1])
         shape = np.where(again, REPEATED, shape)
-        found, run = [self._keys(owner, word)], shape
-        for n in range(1, SHAPES + 1):
-            found.append(self._keys(owner[n - 1:][owner[n - 1:] == owner[:len(owner) - n + 1]],
-                                    run[owner[n - 1:] == owner[:len(owner) - n + 1]] + np.uint64(n)))
-            run = run[:-1] * FACTOR + shape[n:] if len(run) > 1 else run[:0]
+        found = []
+        for single, longest in ((word, WORDS), (shape, SHAPES)):
+            run = single
+            for n in range(1, longest + 1):
+                whole = owner[n - 1:] == owner[:len(owner) - n + 1]
+                found.append(self._keys(owner[n - 1:][whole], run[whole] + np.uint64(n)))
+                run = run[:-1] * FACTOR + single[n:] if len(run) > 1 else run[:0]
         return np.divmod(np.unique(np.concatenate(found)), 1 << BITS)
 
     @staticmethod

@@ -55,6 +55,13 @@ def test_classifiers_score_odd_texts(spark):
         assert texts.limit(0).select(score("text")).count() == 0
 
 
+def test_quality_tells_word_orders_apart():
+    texts = [b"the fox ran off", b"off ran fox the"]
+    weights = quality.train(texts * 4, [1, 0] * 4)
+    good, poor = quality.scores(weights, quality.Indicators(), texts)
+    assert good > 0.5 > poor
+
+
 def test_near_vectors_match_brute_force(spark):
     draw = np.random.default_rng(5)
     centres = draw.normal(size=(150, 32))
