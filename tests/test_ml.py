@@ -89,6 +89,17 @@ def test_roc_auc_is_the_pairwise_share(spark):
     assert auc == pytest.approx(pairs, rel=1e-12)
 
 
+def test_roc_auc_sorts_points_in_many_ranges(spark):
+    points = spark.range(1001).select((-F.col("id")).cast("double").alias("threshold"),
+                                      (F.col("id") / 1000).alias("fpr"), F.sqrt(F.col("id") / 1000).alias("tpr"))
+    x = np.arange(1001) / 1000
+    for ranges in (1, 7, 1000):
+        assert roc_auc(points, ranges=ranges).first().auc == pytest.approx(np.trapezoid(np.sqrt(x), x), rel=1e-12)
+    plan = roc_auc(points)._jdf.queryExecution().optimizedPlan().toString()
+    nearest_to_points = [line for line in plan.splitlines() if "Window [" in line][-1]
+    assert "], [_range#" in nearest_to_points
+
+
 def test_metrics_from_confusion(spark):
     rows = [(0, 0)] * 5 + [(0, 1)] * 2 + [(1, 1)] * 3 + [(2, 0)] * 1 + [(2, 2)] * 4
     df = spark.createDataFrame(rows, "y int, p int")
