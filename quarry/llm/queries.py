@@ -8,9 +8,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (byte_bpe, embeddings, exact_dedup, language_model, licenses, packing, quality, sharding,
-                        simhash, toxicity)
+from quarry.llm import (byte_bpe, embeddings, exact_dedup, language_model, licenses, packing, prefix_tree,
+                        quality, secrets, sharding, simhash, toxicity)
 from quarry.llm.common import fold, labelled_sample
+from quarry.session import materialize
 from quarry.sources.tables import load_table
 
 # States the result of ``exact_duplicates`` for DuckDB over the same tables.
@@ -130,3 +131,40 @@ def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of all embeddings with a cosine of at least 0.9."""
     vectors = load_table(spark, data_dir, "embeddings")
     return embeddings.near_vectors(vectors, "vec_id", "embedding", 0.9).withColumnRenamed("key", "vec_id")
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many secrets of each known form every document holds, and where these and random strings stand."""
+    found = secrets.scan_secrets(load_table(spark, data_dir, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    known = F.filter("secrets", lambda x: x["kind"] != secrets.CANDIDATE.kind)
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(places(known), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))
+
+
+def spliced_conversations(conversations: DataFrame) -> DataFrame:
+    """Turn lists in which neighbours share beginnings, as forks of one conversation do.
+
+    The first turns of each conversation, up to eight by a hash of its id, are those of the conversation whose id is
+    the next lower multiple of five; its own follow from there.
+    """
+    lists = materialize(prefix_tree.turn_lists(conversations))
+    origin = F.col("conv_id") - F.col("conv_id") % 5
+    heads = lists.where(F.col("conv_id") % 5 == 0).select(F.col("conv_id").alias("origin"),
+                                                         F.slice("turns", 1, 8).alias("head"))
+    taken = (F.crc32(F.col("conv_id").cast("string")) % 9).cast("int")
+    return lists.withColumn("origin", origin).join(heads, "origin", "left").select("conv_id", F.concat(
+        F.coalesce(F.slice("head", F.lit(1), taken), F.array()), F.slice("turns", taken + 1, F.size("turns"))).alias("turns"))
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every beginning that forked conversations share, with the text that storing it once would save."""
+    found = prefix_tree.prefix_tree(spliced_conversations(load_table(spark, data_dir, "conversations")))
+    return found.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+                        F.col("saved").alias("saved_tokens"), "ends_sha256")
