@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (byte_bpe, embeddings, exact_dedup, language_model, licenses, packing, prefix_tree,
+from quarry.llm import (byte_bpe, embeddings, exact_dedup, language_model, licenses, packing, phrases, prefix_tree,
                         quality, secrets, sharding, simhash, toxicity)
 from quarry.llm.common import fold, labelled_sample
 from quarry.session import materialize
@@ -168,3 +168,8 @@ def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     found = prefix_tree.prefix_tree(spliced_conversations(load_table(spark, data_dir, "conversations")))
     return found.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
                         F.col("saved").alias("saved_tokens"), "ends_sha256")
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two thousand phrases of each language in all documents whose words belong together most."""
+    return phrases.collocations(load_table(spark, data_dir, "documents"), least=30, share=80, top=2000)
