@@ -4,16 +4,17 @@ Each place in a text gives one record: the four words from there on, an edge bet
 words, or fewer words where a piece of text ends.  A shorter phrase then occurs as often as all that flows from its
 node, pieces that end there included.  Nodes with a single way in and out are compacted into longer passages.
 
-Rare phrases are most of a text but can't matter.  So word pairs are first counted in a table of hashed slots: a
-pair whose slot stays below the least count ends its piece, which changes no count from there on up.  Slots are
-shared, never dropped, so the table only saves work, the less the more text there is for its largest size.
+Rare phrases are most of a text but can't matter.  So words and pairs, then longer sequences of frequent pairs, are
+first counted in tables of hashed slots.  A record ends before a sequence whose slot stays below the least count,
+which changes no count from there on up.  Sequences share slots and none is dropped, so the tables only save work,
+the less the more text there is for the largest size.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from quarry.session import materialize, release
 LONGEST = 4  # words of a phrase
 BREAK = b"."  # stands for all characters that end a piece
 BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", BREAK * 9)
-BLOCK = 2_000_000  # words that are counted together in a task
+BLOCK = 1_000_000  # words that are counted together in a task
 SLICE = 1 << 20  # bytes of text that are split at once
 SEGMENT = 20  # bits of a slot within its segment of the table
 SLOT_BITS = 20, 30  # of the smallest and the largest table: at most 128 MB, as one bit tells if a slot is frequent
@@ -73,22 +74,55 @@ def _hashes(lang: str, words: list[bytes]) -> np.ndarray:
     return np.array([0, *(xxhash.xxh64_intdigest(word, seed) for word in words[1:])], np.uint64)
 
 
-def _slots(one: np.ndarray, two: np.ndarray, bits: int) -> np.ndarray:
-    """The slots of pairs of hashed words; a word by itself is a pair with hash 0."""
+def _joined(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Hashes of sequences with a word more; a word by itself is joined with hash 0."""
     mixed = (one * np.uint64(0x9E3779B97F4A7C15) ^ two) * np.uint64(0xC2B2AE3D27D4EB4F)
-    return ((mixed ^ (mixed >> np.uint64(29))) * np.uint64(0x165667B19E3779F9) >> np.uint64(64 - bits)).astype(np.int64)
+    return (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0x165667B19E3779F9)
 
 
-def _slot_counts(bits: int):
-    """Counts words and pairs by slot: for each segment of the table its slots and counts, both compressed."""
+class SlotTable:
+    """Which hashed slots of some sequence lengths are frequent: a bit for each of 2 ** ``bits`` slots."""
+
+    def __init__(self, bits: int, table: np.ndarray):
+        self.bits, self.table = bits, table
+
+    def frequent(self, hashes: np.ndarray) -> np.ndarray:
+        slots = hashes >> np.uint64(64 - self.bits)
+        return (self.table[slots >> np.uint64(3)] >> (np.uint64(7) - (slots & np.uint64(7))).astype(np.uint8)) & 1 > 0
+
+
+def _sequences(at: np.ndarray, hashes: np.ndarray, tables: list[SlotTable]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one to four words the places from which so many go on without a break, and the hashes of the sequences.
+
+    Once there is a table for a length, only frequent sequences count, and longer ones only if all within are.
+    """
+    places, found = np.flatnonzero(at > 0), None
+    for size in range(1, LONGEST + 1):
+        if size == 1:
+            joined = _joined(hashes[at[places]], np.uint64(0))
+        else:
+            goes_on = at[places + size - 1] > 0
+            if size > 2:  # the sequence without its first word counts too
+                goes_on &= reached[places + 1]
+            places, before = places[goes_on], (hashes[at[places]] if size == 2 else found)[goes_on]
+            joined = _joined(before, hashes[at[places + size - 1]])
+        if len(tables) > (size - 1) // 2:
+            kept = tables[(size - 1) // 2].frequent(joined)
+            places, joined = places[kept], joined[kept]
+        found, reached = joined, np.zeros(len(at), bool)
+        reached[places] = True
+        yield places, joined
+
+
+def _slot_counts(bits: int, shared: list):
+    """Counts the next two lengths of sequences by slot: for each segment its slots and counts, both compressed."""
     schema = pa.schema([("segment", pa.int32()), ("size", pa.int32()), ("steps", pa.binary()), ("counts", pa.binary())])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = [SlotTable(*x.value) for x in shared]
         for lang, words, at in _blocks(batches):
-            hashes = _hashes(lang, words)
-            pairs = (at[:-1] > 0) & (at[1:] > 0)
-            slots = np.concatenate([_slots(hashes[at[:-1][pairs]], hashes[at[1:][pairs]], bits),
-                                    _slots(hashes[at[at > 0]], np.uint64(0), bits)])
+            hashes = [joined for _, joined in islice(_sequences(at, _hashes(lang, words), tables), 2 * len(tables) + 2)]
+            slots = (np.concatenate(hashes[-2:]) >> np.uint64(64 - bits)).astype(np.int64)
             slots, counts = np.unique(slots, return_counts=True)
             counts = np.minimum(counts, 255).astype(np.uint8)
             segments, starts = np.unique(slots >> SEGMENT, return_index=True)
@@ -125,49 +159,43 @@ def _frequent_slots(least: int):
     return added
 
 
-def frequent_pairs(texts: DataFrame, least: int) -> tuple[int, np.ndarray]:
-    """The table of hashed words and word pairs: bits of a slot's number, and the frequent slots as packed bits.
+def slot_tables(texts: DataFrame, least: int) -> list:
+    """Tables, shared with all tasks, of the slots that reach ``least``: for one and two words, then for more.
 
-    The table has a slot for each eight bytes of text, within the bounds of ``SLOT_BITS``.
+    Each has a slot for eight bytes of text, within the bounds of ``SLOT_BITS``.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(max((size // 8).bit_length(), SLOT_BITS[0]), SLOT_BITS[1])
-    counts = texts.mapInArrow(_slot_counts(bits), "segment int, size int, steps binary, counts binary")
-    rows = (counts.repartition("segment").sortWithinPartitions("segment")
-            .mapInArrow(_frequent_slots(least), "segment int, frequent binary"))
-    table = np.zeros((1 << (bits - SEGMENT), 1 << (SEGMENT - 3)), np.uint8)
-    for segment, frequent in rows.toLocalIterator():
-        table[segment] = np.frombuffer(frequent, np.uint8)
-    return bits, table.ravel()
-
-
-def _sequences(bits: int, shared):
-    """The word sequences from each place on, with their counts, and as an empty phrase the number of all words."""
+    shared = []
+    for _ in range(LONGEST // 2):
+        counts = texts.mapInArrow(_slot_counts(bits, list(shared)), "segment int, size int, steps binary, counts binary")
+        rows = (counts.repartition("segment").sortWithinPartitions("segment")
+                .mapInArrow(_frequent_slots(least), "segment int, frequent binary"))
+        table = np.zeros((1 << (bits - SEGMENT), 1 << (SEGMENT - 3)), np.uint8)
+        for segment, frequent in rows.toLocalIterator():
+            table[segment] = np.frombuffer(frequent, np.uint8)
+        shared.append(texts.sparkSession.sparkContext.broadcast((bits, table.ravel())))
+    return shared
+
+
+def _records(shared: list):
+    """The frequent sequence from each place on, with its count, and as an empty phrase the number of all words."""
     schema = pa.schema([("lang", pa.string()), ("size", pa.int32()), ("phrase", pa.binary()), ("count", pa.int64())])
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
-
-        def frequent(slots: np.ndarray) -> np.ndarray:
-            return (table[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8)) & 1 > 0
-
+        tables = [SlotTable(*x.value) for x in shared]
         for lang, words, at in _blocks(batches):
-            hashes = _hashes(lang, words)
-            linked = (at[:-1] > 0) & (at[1:] > 0)
-            linked[linked] = frequent(_slots(hashes[at[:-1][linked]], hashes[at[1:][linked]], bits))
-            known = frequent(_slots(hashes, np.uint64(0), bits))
-            places = np.flatnonzero((at > 0) & known[at])
-            columns, goes_on = [at[places]], np.ones(len(places), bool)
-            for step in range(LONGEST - 1):
-                goes_on = goes_on & linked[places + step]
-                columns.append(np.where(goes_on, at[places + step + 1], 0))
+            size = np.zeros(len(at), np.int32)
+            for places, _ in _sequences(at, _hashes(lang, words), tables):
+                size[places] += 1
+            places = np.flatnonzero(size)
+            columns = [np.where(size[places] > step, at[places + step], 0) for step in range(LONGEST)]
             halves = [np.unique(a * len(words) + b, return_inverse=True)[1] for a, b in (columns[:2], columns[2:])]
             _, first, counts = np.unique(halves[0] << 32 | halves[1], return_index=True, return_counts=True)
             texts = pa.array(words, pa.binary())
             parts = [texts.take(pa.array(x[first], mask=x[first] == 0)) for x in columns]
             phrases = pc.binary_join_element_wise(*parts, b" ", null_handling="skip")
-            sizes = sum((x[first] > 0).astype(np.int32) for x in columns)
-            yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(first) + 1), pa.array(np.append(sizes, 0).astype(np.int32)),
+            yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(first) + 1), pa.array(np.append(size[places][first], np.int32(0))),
                                               pa.concat_arrays([phrases, pa.array([b""])]),
                                               pa.array(np.append(counts, (at > 0).sum()))], schema=schema)
 
@@ -187,9 +215,7 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     a NULL language ``und``.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    bits, table = frequent_pairs(texts, least)
-    shared = docs.sparkSession.sparkContext.broadcast(table)
-    edges = (texts.mapInArrow(_sequences(bits, shared), "lang string, size int, phrase binary, count bigint")
+    edges = (texts.mapInArrow(_records(slot_tables(texts, least)), "lang string, size int, phrase binary, count bigint")
              .groupBy("lang", "size", "phrase").agg(F.sum("count").alias("count"))
              .withColumn("phrase", F.col("phrase").cast("string")))
     starts = F.transform(F.sequence(F.least("size", F.lit(1)), "size"),
