@@ -233,14 +233,13 @@ def review_class(score: Column) -> Column:
     return F.when(score <= 2, 0).when(score == 3, 1).when(score >= 4, 2)
 
 
-def review_feature_table(t: dict[str, DataFrame]) -> DataFrame:
-    """One row per review, order, product and seller with order, payment, item, product,
-    seller features and the review class."""
+def order_line_features(t: dict[str, DataFrame], orders: DataFrame) -> DataFrame:
+    """``orders`` (``order_id`` and any columns) that were delivered in order, one row per product and seller,
+    with order, payment, item, product and seller features."""
     kept = order_lead_times(t["shop_orders"])
-    reviews = t["order_reviews"].select("review_id", "order_id", "review_score")
     pay = order_payment_features(t["order_payments"])
     lines = order_item_rollup(t["order_items"])
-    by_order = (reviews.join(kept, "order_id", "inner")
+    by_order = (orders.join(kept, "order_id", "inner")
                 .join(pay, "order_id", "left")
                 .join(lines, "order_id", "left"))
     buyers = t["shop_customers"].select("customer_id", "customer_unique_id", "customer_state")
@@ -251,12 +250,24 @@ def review_feature_table(t: dict[str, DataFrame]) -> DataFrame:
             .join(sellers, "seller_id", "left"))
     same = F.when(F.trim("customer_state") == F.trim("seller_state"), 1).otherwise(0)
     return full.select(
-        "review_id", "order_id", "product_id", "seller_id", "review_score", "customer_id",
+        *orders.columns, "product_id", "seller_id", "customer_id",
         "customer_unique_id", *GAPS, "total_payments_method", "total_payment_value",
         "num_of_installments", *[f"is_{t_}" for t_ in PAYMENT_TYPES], "number_of_items", "price",
         "product_description_lenght", "product_photos_qty", "product_weight_g", "volume_cm3",
-        "product_category_name_english", same.alias("state_is_equal"),
-        review_class(F.col("review_score")).alias("review_category"))
+        "product_category_name_english", same.alias("state_is_equal"))
+
+
+def review_feature_table(t: dict[str, DataFrame]) -> DataFrame:
+    """One row per review, order, product and seller with the order's features and the review class."""
+    reviews = t["order_reviews"].select("review_id", "order_id", "review_score")
+    features = order_line_features(t, reviews).withColumn("review_category", review_class(F.col("review_score")))
+    keys = ["review_id", "order_id", "product_id", "seller_id", "review_score"]
+    return features.select(*keys, *[x for x in features.columns if x not in keys])
+
+
+def unreviewed_features(t: dict[str, DataFrame]) -> DataFrame:
+    """The same features, without a review, for delivered orders that nobody has reviewed."""
+    return order_line_features(t, t["shop_orders"].select("order_id").join(t["order_reviews"], "order_id", "left_anti"))
 
 
 def load_marketplace(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

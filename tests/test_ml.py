@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.ml.evaluate import classification_metrics, confusion_matrix, roc_auc, roc_points
-from quarry.ml.models import BoostingParams, OneVsRestBoosting
+from quarry.ml.boosting import BoostingParams
 from quarry.ml.smote import nearest_neighbours, smote
 from quarry.ml.splits import assign_folds, group_stratified_split, sample_rows, train_test_split
 from quarry.ml.tuning import cross_validate
@@ -114,26 +114,14 @@ def test_metrics_from_confusion(spark):
 
 def test_cross_validation_folds_cover_rows(spark, points):
     df, _, _ = points
-    rows = df.select(F.col("id").cast("string").alias("order_id"), "a", "b", "c",
-                     F.col("label").cast("double").alias("label"))
-    fit = lambda d: OneVsRestBoosting(classes=(0, 1), params=BoostingParams(rounds=3, depth=2)).fit(d)
-    cv = cross_validate(rows, ["a", "b", "c"], fit, k=3, seed=2)
+    rows = df.withColumn("order_id", F.col("id").cast("string"))
+    cv = cross_validate(rows, ["a", "b", "c"], BoostingParams(rounds=3, depth=2), k=3, seed=2, key="id")
     scores = cv.where("fold IS NOT NULL").collect()
     assert {r.fold for r in scores} == {0, 1, 2}
     assert all(0 <= r.train_score <= 1 and 0 <= r.test_score <= 1 for r in scores)
     assert cv.where("fold IS NULL").count() == 4
 
 
-def test_one_vs_rest_probabilities(spark, points):
-    from quarry.ml.tuning import vectorize
-    df, _, _ = points
-    rows = vectorize(df.withColumn("label", F.col("label").cast("double")), ["a", "b", "c"])
-    model = OneVsRestBoosting(classes=(0, 1), params=BoostingParams(rounds=4, depth=2)).fit(rows)
-    out = model.transform(rows).select("prob_0", "prob_1", "prediction").collect()
-    assert all(abs(r.prob_0 + r.prob_1 - 1) < 1e-9 for r in out)
-    assert all(r.prediction == (0 if r.prob_0 >= r.prob_1 else 1) for r in out)
-
-
 def test_macro_roc_matches_pointwise_interpolation(spark):
     from quarry.ml.evaluate import macro_roc
     rng = np.random.default_rng(5)
@@ -182,3 +170,22 @@ def test_smote_with_a_heavily_repeated_point(spark):
     assert counts[(1, True)] == 300 - 120
     x = np.array([[r.a, r.b] for r in out.where("synthetic").collect()])
     assert np.isfinite(x).all()
+
+
+def test_neighbour_search_visits_few_cells(spark):
+    from quarry.ml.smote import CAND_SCHEMA, _local_knn, in_cells, visits
+
+    features, compared = [f"x{i}" for i in range(6)], []
+    for size in (2000, 8000):
+        draw = np.random.default_rng(1)
+        middles = draw.normal(size=(size // 100, 6)) * 50
+        x = middles[draw.integers(len(middles), size=size)] + draw.normal(size=(size, 6))
+        points = spark.createDataFrame([(i, 0, *map(float, v)) for i, v in enumerate(x)],
+                                       "_id long, _cls int, " + ", ".join(f"{f} double" for f in features))
+        blocked = in_cells(points, features, 100).cache()
+        cells = blocked.groupBy("_cell").count()
+        local = blocked.groupBy("_cls", "_cell").applyInPandas(_local_knn(features, 5), CAND_SCHEMA)
+        asked = visits(blocked, local, features, 5).groupBy(F.col("_to").alias("_cell")).agg(F.count("*").alias("asked"))
+        compared.append(cells.join(asked, "_cell", "left").agg(
+            F.sum(F.col("count") * (F.col("count") + F.coalesce("asked", F.lit(0))))).first()[0])
+    assert compared[1] < 6 * compared[0] < 6 * 2000**2 / 4
