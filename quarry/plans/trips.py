@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.profile import approx_cardinality_profile, duplicate_rows
+from quarry.operators.window import highest_running_sum
 from quarry.session import output_root
 from quarry.sources import create_table_as, write_csv
 from quarry.sources.tables import SCHEMAS, table_path
@@ -133,3 +134,27 @@ def station_flow(trips: DataFrame) -> DataFrame:
 
 def station_flow_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_flow(_trips(spark, data_dir))
+
+
+def station_daily_balance(trips: DataFrame) -> DataFrame:
+    """Per station and day the rides that leave and arrive, and the bikes that must stand ready at midnight.
+
+    ``bikes_needed`` is the most by which departures exceed arrivals at any moment of the day, at least 0; within a
+    second, arrivals count first.  Names are compared without outer white space, and a missing station has no row.
+    """
+    def moves(station: str, moment: str, departures: int) -> DataFrame:
+        return trips.select(F.regexp_replace(station, r"^\s+|\s+$", "").alias("station"), F.col(moment).alias("moment"),
+                            F.lit(departures).alias("departures"), F.lit(1 - departures).alias("arrivals"))
+
+    both = moves("start_station_name", "started_at", 1).unionByName(moves("end_station_name", "ended_at", 0))
+    seconds = (both.where("station <> ''").groupBy("station", "moment")
+               .agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
+               .select("station", F.to_date("moment").alias("day"), F.hour("moment").alias("hour"), "moment", "departures",
+                       "arrivals", (F.col("departures") - F.col("arrivals")).alias("missing")))
+    totals = seconds.groupBy("station", "day").agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
+    return totals.join(highest_running_sum(seconds, ["station", "day"], "hour", "moment", "missing", "bikes_needed"),
+                       ["station", "day"])
+
+
+def station_daily_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_daily_balance(_trips(spark, data_dir))
