@@ -1,9 +1,10 @@
 """Near-duplicate vectors: binary codes by iterative quantisation, found in several Hamming tables.
 
-Principal directions are rotated so that the signs of the rotated vectors lose as little as possible.  The
-codes are cut into parts, one table for each; vectors that nearly agree in a part are compared by the whole
-code, and those that are close by the vectors themselves.  More vectors need wider parts, in which fewer close
-vectors agree, so further rotations are learned for as many tables as it takes to find them all the same.
+Vectors are taken from their common centre, so that a direction they all share doesn't fill the codes, and principal
+directions are rotated so that the signs of the rotated vectors lose as little as possible.  The codes are cut into
+parts, one table for each; vectors that nearly agree in a part are compared by the whole code, and those that are
+close by the vectors themselves.  How codes of close vectors differ depends on the data, so it is measured: sampled
+vectors get partners just at the wanted cosine, and tables are added until these are found.
 """
 
 from __future__ import annotations
@@ -23,8 +24,9 @@ from quarry.session import materialize
 
 SAMPLE = 8192
 ROUNDS = 50
-FAR_BITS = 0.33  # share of differing bits from which pairs are not compared; at cosine 0.9 about 0.14 differ
+CODE_BITS = 64
 MISSED = 0.01  # share of pairs just at the least cosine that may agree in no table
+MOST_TABLES = 64
 
 
 def learn_rotation(vectors: np.ndarray, bits: int, rounds: int = ROUNDS, seed: int = 0) -> np.ndarray:
@@ -48,8 +50,11 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def codes(matrix: np.ndarray, width: int):
-    """A column function: a vector to the signs of its products with ``matrix``, a long for each ``width`` of them."""
+def codes(matrix: np.ndarray, middle: np.ndarray, width: int):
+    """A column function: a vector to the signs of its products with ``matrix``, a long for each ``width`` of them.
+
+    Products are taken from those of ``middle``, the centre of all vectors.
+    """
     longs = matrix.shape[1] // width
 
     @F.arrow_udf("array<bigint>")
@@ -57,7 +62,7 @@ def codes(matrix: np.ndarray, width: int):
         for batch in batches:
             signs = np.zeros((len(batch), longs, 64), bool)
             if len(batch):
-                signs[:, :, :width] = (_unit(_rows(batch)) @ matrix >= 0).reshape(len(batch), longs, width)
+                signs[:, :, :width] = ((_unit(_rows(batch)) - middle) @ matrix >= 0).reshape(len(batch), longs, width)
             values = np.packbits(signs, axis=2, bitorder="little").view(np.int64).ravel()
             yield pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * longs, values)
 
@@ -70,18 +75,37 @@ def cosine(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array((_unit(_rows(a)) * _unit(_rows(b))).sum(1) if len(a) else np.empty(0))
 
 
-def table_sizes(count: int, bits: int, least: float) -> tuple[int, int]:
-    """Bits of a part, and the number of tables, for ``count`` vectors with codes of ``bits``.
+def partners(vectors: np.ndarray, cosine: float) -> np.ndarray:
+    """For each unit row another just at ``cosine`` from it, in the direction of a third one."""
+    draw = np.random.default_rng(0)
+    aside = vectors[draw.permutation(len(vectors))] + draw.normal(size=vectors.shape) * 1e-3
+    aside -= (aside * vectors).sum(1, keepdims=True) * vectors
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-300)
+    return cosine * vectors + math.sqrt(1 - cosine**2) * aside
+
+
+def learn_codes(sample: np.ndarray, count: int, least: float) -> tuple[np.ndarray, np.ndarray, int, int]:
+    """Centre and directions of the codes, the bits of a part, and how many bits of a whole code may differ.
 
-    Parts have as many bits as it takes to number the vectors, so a table entry holds few of them.  Each bit
-    differs for a share of pairs that is their angle over pi; from this follows how many pairs at the cosine
-    ``least`` differ in more than two bits of a part, and how many tables leave only ``MISSED`` of them out.
+    Parts have as many bits as it takes to number ``count`` vectors, so a table entry holds few of them.  Rotations
+    are added until all but ``MISSED`` of the sample's partners at cosine ``least`` differ in two bits of some part
+    at most.  The whole code is the first ``CODE_BITS`` directions.
     """
-    width = min(bits, 32, max(8, math.ceil(math.log2(max(count, 2)))))
-    differ = math.acos(least) / math.pi
-    found = sum(math.comb(width, n) * differ**n * (1 - differ) ** (width - n) for n in range(3))
-    needed = math.ceil(math.log(MISSED) / math.log1p(-found)) if found < 1 else 1
-    return width, max(needed, bits // width)
+    middle = sample.mean(0)
+    flat, size = sample - middle, sample.shape[1]
+    width = min(32, max(8, math.ceil(math.log2(max(count, 2)))))
+    both = flat, partners(sample, least) - middle
+    differ, directions, found, part = np.zeros((len(sample), 0), bool), [], np.zeros(len(sample), bool), 0
+    while part * width < CODE_BITS or (found.mean() < 1 - MISSED and part < MOST_TABLES):
+        while differ.shape[1] < (part + 1) * width:
+            # Short vectors have few directions to learn, so only the first rotation is; the rest stay random.
+            rounds = ROUNDS if not directions or size >= CODE_BITS else 0
+            directions.append(learn_rotation(flat, min(CODE_BITS, size), rounds, len(directions)))
+            one, other = (x @ directions[-1] >= 0 for x in both)
+            differ = np.concatenate([differ, one != other], 1)
+        found |= differ[:, part * width:(part + 1) * width].sum(1) <= 2
+        part += 1
+    return middle, np.concatenate(directions, 1)[:, :part * width], width, int(differ[:, :CODE_BITS].sum(1).max())
 
 
 def close_codes(vectors: DataFrame, sample: np.ndarray, count: int, least: float) -> DataFrame:
@@ -90,21 +114,16 @@ def close_codes(vectors: DataFrame, sample: np.ndarray, count: int, least: float
     ``vectors`` has columns ``node`` and ``vector``, about ``count`` rows in all; the codes are learned from
     ``sample`` (unit rows).
     """
-    bits = min(64, sample.shape[1])
-    width, tables = table_sizes(count, bits, least)
-    parts = bits // width
-    rotations = [learn_rotation(sample, bits, seed=seed) for seed in range(math.ceil(tables / parts))]
-    cut = np.concatenate([rotation[:, :parts * width] for rotation in rotations], 1)[:, :tables * width]
-    coded = materialize(vectors.select("node", codes(rotations[0], bits)("vector")[0].alias("code"),
-                                       codes(cut, width)("vector").alias("parts")))
+    middle, directions, width, far = learn_codes(sample, count, least)
+    coded = materialize(vectors.select("node", codes(directions[:, :CODE_BITS], middle, CODE_BITS)("vector")[0].alias("code"),
+                                       codes(directions, middle, width)("vector").alias("parts")))
     flips = F.array(*[F.lit(x).cast("long") for x in (0, *(1 << i for i in range(width)))])
     entered = (coded.select("node", "code", F.posexplode("parts").alias("table", "part"))
                .select("node", "code", "table", "part", F.explode(flips).alias("flip"))
                .select("node", "code", "table", F.col("part").bitwiseXOR(F.col("flip")).alias("part")))
     one, two = (entered.withColumnsRenamed({"node": x, "code": f"code_{x}"}) for x in "ab")
     return (one.join(two, ["table", "part"])
-            .where((F.col("a") < F.col("b"))
-                   & (F.bit_count(F.col("code_a").bitwiseXOR(F.col("code_b"))) <= int(FAR_BITS * bits)))
+            .where((F.col("a") < F.col("b")) & (F.bit_count(F.col("code_a").bitwiseXOR(F.col("code_b"))) <= far))
             .select("a", "b").distinct())
 
 

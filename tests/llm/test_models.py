@@ -92,6 +92,19 @@ def test_close_codes_find_pairs_at_the_threshold_in_tables_of_any_size(spark, co
     assert pairs.where(F.col("b") == F.col("a") + 1000).count() >= 0.97 * 1000
 
 
+@pytest.mark.parametrize("size, shared", [(3, 0), (6, 0), (64, 1)])
+def test_links_of_short_vectors_and_of_vectors_with_a_common_direction(spark, size, shared):
+    draw = np.random.default_rng(size)
+    points = draw.normal(size=(1500, size)) / np.sqrt(size) + shared * np.eye(size)[0]
+    points[1000:] = points[:500] + 0.3 * draw.normal(size=(500, size)) / np.sqrt(size)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    linked = np.triu(points @ points.T >= 0.9, 1)
+    frame = spark.createDataFrame(list(enumerate(points.tolist())), "node bigint, vector array<double>")
+    pairs = np.array([tuple(x) for x in embeddings.close_codes(frame, points, len(points), 0.9).collect()])
+    assert linked[pairs[:, 0], pairs[:, 1]].sum() >= 0.95 * linked.sum()
+    assert size < 64 or len(pairs) < 0.05 * 1500**2 / 2
+
+
 def test_exact_duplicates_match_sql(spark, small_dir, odd_dir):
     for folder in (small_dir, odd_dir):
         assert_same_rows(queries.exact_duplicates(spark, folder), *reference_rows(queries.EXACT_DUPLICATES_SQL, folder))
