@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.window import share_of_total
+from quarry.operators.quantiles import QUARTILES, exact_quantiles, with_quantiles
 
 
 def global_agg(df: DataFrame, aggs: Mapping[str, Column]) -> DataFrame:
@@ -79,27 +80,19 @@ def string_agg(df: DataFrame, keys: Sequence[str], col: str, sep: str = ", ",
     return df.groupBy(*keys).agg(expr.alias(name or col))
 
 
-def describe(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (),
-             approx: bool = False, accuracy: int = 10000) -> DataFrame:
+def describe(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per column (and group): count, mean, sample std, min, quartiles, max.
 
-    Quartiles interpolate linearly between order statistics (exact
-    ``percentile``).  ``approx=True`` uses ``percentile_approx`` instead, for
-    columns with very many distinct values per group.
+    Quartiles interpolate linearly between order statistics and are exact.
     """
-    aggs = []
-    for c in cols:
-        v = F.col(f"`{c}`").cast("double")
-        q = (F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy) if approx
-             else F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))))
-        aggs += [F.count(v).alias(f"{c}__count"), F.avg(v).alias(f"{c}__mean"),
-                 F.stddev_samp(v).alias(f"{c}__std"), F.min(v).alias(f"{c}__min"),
-                 q.alias(f"{c}__q"), F.max(v).alias(f"{c}__max")]
-    wide = df.groupBy(*by).agg(*aggs)
-    parts = [f"named_struct('column_name', '{c}', 'count', `{c}__count`, 'mean', `{c}__mean`, "
-             f"'std', `{c}__std`, 'min', `{c}__min`, 'q1', `{c}__q`[0], 'median', `{c}__q`[1], "
-             f"'q3', `{c}__q`[2], 'max', `{c}__max`)" for c in cols]
-    return wide.select(*by, F.expr(f"inline(array({', '.join(parts)}))"))
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("value")) for c in cols])
+    long = df.select(*by, F.explode(values).alias("_x")).select(*by, "_x.*")
+    keys = [*by, "column_name"]
+    stats = long.groupBy(*keys).agg(F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+                                    F.min("value").alias("min"), F.max("value").alias("max"))
+    q = F.col("quantiles")
+    return with_quantiles(stats, exact_quantiles(long, "value", QUARTILES, keys), keys).select(
+        *keys, "count", "mean", "std", "min", q[0].alias("q1"), q[1].alias("median"), q[2].alias("q3"), "max")
 
 
 def group_stddev(df: DataFrame, keys: Sequence[str], col: str, name: str = "std") -> DataFrame:
@@ -168,7 +161,7 @@ def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
             .select("bin", "bin_low", "bin_high", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
 
 
-def box_stats(df: DataFrame, col: str, by: Sequence[str] = (), approx: bool = False) -> DataFrame:
+def box_stats(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
     """Quartiles (linear interpolation), whiskers within 1.5 IQR, and outlier count.
 
     Pass one computes quartiles per group; pass two joins the fences back
@@ -176,13 +169,11 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str] = (), approx: bool = Fa
     """
     if not by:
         keyed = df.withColumn("_all", F.lit(0))
-        return box_stats(keyed, col, ["_all"], approx).drop("_all")
+        return box_stats(keyed, col, ["_all"]).drop("_all")
     v = F.col(col).cast("double")
-    q = (F.percentile_approx(v, [0.25, 0.5, 0.75], 10000) if approx
-         else F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))))
-    quart = (df.groupBy(*by).agg(F.count(v).alias("n"), q.alias("_q"))
-             .select(*by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                     F.col("_q")[2].alias("q3")))
+    q = F.col("quantiles")
+    quart = (with_quantiles(df.groupBy(*by).agg(F.count(v).alias("n")), exact_quantiles(df, col, QUARTILES, by), by)
+             .select(*by, "n", q[0].alias("q1"), q[1].alias("median"), q[2].alias("q3")))
     fences = quart.select(*[F.col(b).alias(f"_k_{b}") for b in by],
                           (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
                           (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"))

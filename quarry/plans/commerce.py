@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from quarry.operators.aggregate import box_stats, histogram, presence_flags
 from quarry.operators.profile import (cardinality_profile, duplicate_keys, negative_profile,
                                       null_profile, rule_violations)
+from quarry.operators.quantiles import QUARTILES, exact_quantiles, with_quantiles
 from quarry.operators.window import share_of_total
 from quarry.sources import create_table_as, load_table, load_tables, write_csv
-from quarry.session import output_root
+from quarry.session import materialize, output_root
 
 PAYMENT_TYPES = ["boleto", "credit_card", "debit_card", "voucher"]
 FEATURE_TABLES = ["shop_orders", "shop_customers", "order_payments", "order_items", "products",
@@ -42,15 +43,15 @@ def payment_type_summary(payments: DataFrame) -> DataFrame:
     """Per payment type: orders, payments, total and zero-value payments, value statistics."""
     p = defined_payments(payments)
     v = F.col("payment_value")
-    q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     out = p.groupBy("payment_type").agg(
         F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("payments"),
         F.sum(v).alias("total_value"), F.count_if(v == 0).alias("zero_value_payments"),
         F.avg(v).alias("mean_value"), F.stddev_samp(v).alias("std_value"),
-        F.min(v).alias("min_value"), q.alias("_q"), F.max(v).alias("max_value"))
+        F.min(v).alias("min_value"), F.max(v).alias("max_value"))
+    out = with_quantiles(out, exact_quantiles(p, "payment_value", QUARTILES, ["payment_type"]), ["payment_type"])
     return out.select("payment_type", "orders", "payments", "total_value", "zero_value_payments",
-                      "mean_value", "std_value", "min_value", F.col("_q")[0].alias("q1_value"),
-                      F.col("_q")[1].alias("median_value"), F.col("_q")[2].alias("q3_value"),
+                      "mean_value", "std_value", "min_value", F.col("quantiles")[0].alias("q1_value"),
+                      F.col("quantiles")[1].alias("median_value"), F.col("quantiles")[2].alias("q3_value"),
                       "max_value")
 
 
@@ -86,7 +87,10 @@ def installment_profile(payments: DataFrame) -> DataFrame:
     by_type = p.groupBy("payment_type", "payment_installments").agg(
         F.count(F.lit(1)).alias("payments"), F.avg(v).alias("mean_value"),
         F.stddev_samp(v).alias("std_value"), F.min(v).alias("min_value"),
-        F.percentile(v, F.lit(0.5)).alias("median_value"), F.max(v).alias("max_value"))
+        F.max(v).alias("max_value"))
+    keys = ["payment_type", "payment_installments"]
+    by_type = with_quantiles(by_type, exact_quantiles(p, "payment_value", [0.5], keys), keys).select(
+        *keys, "payments", "mean_value", "std_value", "min_value", F.col("quantiles")[0].alias("median_value"), "max_value")
     overall = (p.where(F.col("payment_installments") != 0).groupBy("payment_installments")
                .agg(F.count(F.lit(1)).alias("payments"))
                .select(F.lit(None).cast("string").alias("payment_type"), "payment_installments",
@@ -107,16 +111,16 @@ def order_payment_features(payments: DataFrame) -> DataFrame:
 
 def payment_totals(payments: DataFrame) -> DataFrame:
     """Gross value, order value statistics and share of orders using each type."""
-    per = _order_values(payments)
+    per = materialize(_order_values(payments))
     v = F.col("order_value")
-    q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     out = per.agg(F.sum(v).alias("gross_value"), F.count(F.lit(1)).alias("orders"), F.avg(v).alias("mean_order_value"),
                   F.stddev_samp(v).alias("std_order_value"), F.min(v).alias("min_order_value"),
-                  q.alias("_q"), F.max(v).alias("max_order_value"),
+                  F.max(v).alias("max_order_value"),
                   *[F.sum(f"is_{t}").alias(f"_n_{t}") for t in PAYMENT_TYPES])
+    out = with_quantiles(out, exact_quantiles(per, "order_value"))
     return out.select("gross_value", "orders", "mean_order_value", "std_order_value",
-                      "min_order_value", F.col("_q")[0].alias("q1_order_value"),
-                      F.col("_q")[1].alias("median_order_value"), F.col("_q")[2].alias("q3_order_value"),
+                      "min_order_value", F.col("quantiles")[0].alias("q1_order_value"),
+                      F.col("quantiles")[1].alias("median_order_value"), F.col("quantiles")[2].alias("q3_order_value"),
                       "max_order_value",
                       *[_pct(F.col(f"_n_{t}"), F.col("orders")).alias(f"pct_{t}") for t in PAYMENT_TYPES])
 

@@ -7,18 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.quantiles import exact_quantiles
+
 
 def decile_bins(df: DataFrame, cols: Sequence[str], max_levels: int = 10) -> DataFrame:
     """Replace each column with more than ``max_levels`` distinct values by its decile bin.
 
     The bin is the number of the nine deciles (linear interpolation) strictly
-    below the value.  Distinct counts and deciles come from one aggregation each.
+    below the value.  Deciles are exact; only these few numbers reach the driver.
     """
     cols = list(cols)
     distinct = df.agg(*[F.count_distinct(c).alias(c) for c in cols]).first()
     cont = [c for c in cols if distinct[c] > max_levels]
-    qs = F.array(*[F.lit(i / 10) for i in range(1, 10)])
-    deciles = df.agg(*[F.percentile(F.col(c).cast("double"), qs).alias(c) for c in cont]).first() if cont else {}
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value")) for c in cont]))
+    deciles = dict(exact_quantiles(df.select(values.alias("_x")).select("_x.*"), "value", [i / 10 for i in range(1, 10)],
+                                   ["name"]).collect()) if cont else {}
     repl = {}
     for c in cont:
         ds = deciles[c]
