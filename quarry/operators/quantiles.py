@@ -54,7 +54,10 @@ def exact_quantiles(df: DataFrame, column: str, shares: Sequence[float] = QUARTI
 
 def with_quantiles(stats: DataFrame, quantiles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per group of ``stats`` with its ``quantiles``, NULL where the group has none."""
+    if not by:
+        return stats.withColumn("quantiles", quantiles.select("quantiles").scalar())
+
     def keyed(df: DataFrame) -> DataFrame:
-        return df.withColumn("_group", F.struct(*by) if by else F.struct(F.lit(0).alias("all")))
+        return df.withColumn("_group", F.struct(*by))
 
     return keyed(stats).join(keyed(quantiles).select("_group", "quantiles"), "_group", "left").drop("_group")
