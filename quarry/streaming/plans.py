@@ -46,7 +46,9 @@ def current_plans(events: DataFrame) -> DataFrame:
 def _read_log(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

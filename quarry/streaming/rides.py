@@ -10,10 +10,13 @@ exact copies, the result does not depend on file order or batch sizes.
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.plans.trips import RIDE_TEXT_SCHEMA, parse_rides
+from quarry.streaming.state import rocksdb_state as in_rocksdb
 
 
 def ride_stream(spark: SparkSession, source_dir: str, fmt: str = "parquet",
@@ -27,9 +30,6 @@ def ride_stream(spark: SparkSession, source_dir: str, fmt: str = "parquet",
     return reader.load(source_dir)
 
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 def start_ride_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
                       fmt: str = "parquet", max_files_per_trigger: int | None = None,
                       available_now: bool = True, rocksdb_state: bool = True) -> StreamingQuery:
@@ -40,14 +40,13 @@ def start_ride_ingest(spark: SparkSession, source_dir: str, table_dir: str, chec
     query) instead of in executor memory, so the id set can outgrow memory.
     The provider is fixed when a checkpoint is first created.
     """
-    if rocksdb_state:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     rides = parse_rides(ride_stream(spark, source_dir, fmt, max_files_per_trigger))
     deduped = rides.dropDuplicates(["ride_id"])
     writer = (deduped.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", table_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with in_rocksdb(spark) if rocksdb_state else nullcontext():
+        return writer.start()
 
 
 def ingest_rides(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
