@@ -237,36 +237,50 @@ def review_class(score: Column) -> Column:
     return F.when(score <= 2, 0).when(score == 3, 1).when(score >= 4, 2)
 
 
-def order_line_features(t: dict[str, DataFrame], orders: DataFrame) -> DataFrame:
-    """``orders`` (``order_id`` and any columns) that were delivered in order, one row per product and seller,
-    with order, payment, item, product and seller features."""
-    kept = order_lead_times(t["shop_orders"])
-    pay = order_payment_features(t["order_payments"])
-    lines = order_item_rollup(t["order_items"])
-    by_order = (orders.join(kept, "order_id", "inner")
-                .join(pay, "order_id", "left")
-                .join(lines, "order_id", "left"))
-    buyers = t["shop_customers"].select("customer_id", "customer_unique_id", "customer_state")
-    prods = product_features(t["products"], t["category_names"])
-    sellers = t["sellers"].select("seller_id", "seller_state")
-    full = (by_order.join(buyers, "customer_id", "left")
-            .join(prods, "product_id", "left")
-            .join(sellers, "seller_id", "left"))
-    same = F.when(F.trim("customer_state") == F.trim("seller_state"), 1).otherwise(0)
-    return full.select(
-        *orders.columns, "product_id", "seller_id", "customer_id",
-        "customer_unique_id", *GAPS, "total_payments_method", "total_payment_value",
-        "num_of_installments", *[f"is_{t_}" for t_ in PAYMENT_TYPES], "number_of_items", "price",
-        "product_description_lenght", "product_photos_qty", "product_weight_g", "volume_cm3",
-        "product_category_name_english", same.alias("state_is_equal"))
-
-
-def review_feature_table(t: dict[str, DataFrame]) -> DataFrame:
-    """One row per review, order, product and seller with the order's features and the review class."""
+PAYMENT_FEATURES = ["total_payments_method", "total_payment_value", "num_of_installments",
+                    *[f"is_{t}" for t in PAYMENT_TYPES]]
+PRODUCT_FEATURES = ["product_description_lenght", "product_photos_qty", "product_weight_g", "volume_cm3",
+                    "product_category_name_english"]
+FEATURES = ["product_id", "seller_id", "customer_id", "customer_unique_id", *GAPS, *PAYMENT_FEATURES,
+            "number_of_items", "price", *PRODUCT_FEATURES, "state_is_equal"]
+REVIEW_KEYS = ["review_id", "order_id", "product_id", "seller_id"]
+
+
+def order_line_features(t: dict[str, DataFrame], orders: DataFrame, features: list[str] = FEATURES) -> DataFrame:
+    """``orders`` (``order_id`` and any columns) that were delivered in order, one row per product and seller, with
+    the listed order, payment, item, product and seller features.
+
+    Payments, buyers, products and sellers add columns but never rows, so only those that a listed feature needs are
+    read and joined.
+    """
+    def listed(*names: str) -> bool:
+        return not set(names).isdisjoint(features)
+
+    rows = orders.join(order_lead_times(t["shop_orders"]), "order_id")
+    if listed(*PAYMENT_FEATURES):
+        rows = rows.join(order_payment_features(t["order_payments"]), "order_id", "left")
+    rows = rows.join(order_item_rollup(t["order_items"]), "order_id", "left")
+    if listed("customer_unique_id", "state_is_equal"):
+        buyers = t["shop_customers"].select("customer_id", "customer_unique_id", "customer_state")
+        rows = rows.join(buyers, "customer_id", "left")
+    if listed(*PRODUCT_FEATURES):
+        rows = rows.join(product_features(t["products"], t["category_names"]), "product_id", "left")
+    if listed("state_is_equal"):
+        same = F.when(F.trim("customer_state") == F.trim("seller_state"), 1).otherwise(0)
+        rows = (rows.join(t["sellers"].select("seller_id", "seller_state"), "seller_id", "left")
+                .withColumn("state_is_equal", same))
+    return rows.select(*orders.columns, *features)
+
+
+def review_feature_table(t: dict[str, DataFrame], columns: list[str] | None = None) -> DataFrame:
+    """One row per review, order, product and seller with the order's features and the review class.
+
+    With ``columns`` only these are made, from the tables that they need.
+    """
+    columns = columns or [*REVIEW_KEYS, "review_score", *[x for x in FEATURES if x not in REVIEW_KEYS], "review_category"]
     reviews = t["order_reviews"].select("review_id", "order_id", "review_score")
-    features = order_line_features(t, reviews).withColumn("review_category", review_class(F.col("review_score")))
-    keys = ["review_id", "order_id", "product_id", "seller_id", "review_score"]
-    return features.select(*keys, *[x for x in features.columns if x not in keys])
+    features = order_line_features(t, reviews, [x for x in FEATURES if x in columns])
+    return features.withColumn("review_category", review_class(F.col("review_score"))).select(*columns)
 
 
 def unreviewed_features(t: dict[str, DataFrame]) -> DataFrame:
@@ -279,8 +293,8 @@ def load_marketplace(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
     return load_tables(spark, data_dir, FEATURE_TABLES)
 
 
-def review_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return review_feature_table(load_marketplace(spark, data_dir))
+def review_features(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    return review_feature_table(load_marketplace(spark, data_dir), columns)
 
 
 # ---------------------------------------------------------------- analyses of the feature table
@@ -291,16 +305,18 @@ def _named(features: DataFrame) -> DataFrame:
 
 def review_score_profile(features: DataFrame) -> DataFrame:
     """Per score: payments (once per order and review), delivery days, buyer and seller rows."""
-    pairs = (features.select("review_score", "order_id", "review_id", "total_payment_value").distinct()
-             .groupBy("review_score").agg(F.sum("total_payment_value").alias("payment_total")))
-    rows = features.groupBy("review_score").agg(
-        F.avg("delivery_minus_purchase").alias("mean_delivery_days"),
-        F.count("customer_id").alias("customer_rows"), F.count("seller_id").alias("seller_rows"))
-    out = pairs.join(rows, "review_score")
-    out = share_of_total(out, "payment_total", "pct_payment", 2)
-    out = share_of_total(out, "customer_rows", "pct_customer_rows", 2)
-    return out.select("review_score", "payment_total", "mean_delivery_days", "customer_rows",
-                      "seller_rows", "pct_payment", "pct_customer_rows")
+    days = F.col("delivery_minus_purchase")
+    # Rows of one review of an order are summed first; they lie together already, from the joins on the order.
+    reviews = features.groupBy("order_id", "review_id", "review_score", "total_payment_value").agg(
+        F.sum(days).alias("days"), F.count(days).alias("timed"), F.count("customer_id").alias("buyers"),
+        F.count("seller_id").alias("sellers"))
+    out = reviews.groupBy("review_score").agg(
+        F.sum("total_payment_value").alias("payment_total"),
+        F.try_divide(F.sum("days").cast("double"), F.sum("timed")).alias("mean_delivery_days"),
+        F.sum("buyers").alias("customer_rows"), F.sum("sellers").alias("seller_rows"))
+    scores = Window.partitionBy()  # one row per score
+    return out.withColumns({"pct_payment": _pct(F.col("payment_total"), F.sum("payment_total").over(scores)),
+                            "pct_customer_rows": _pct(F.col("customer_rows"), F.sum("customer_rows").over(scores))})
 
 
 def category_review_mix(features: DataFrame, k: int | None = None) -> DataFrame:
@@ -339,14 +355,13 @@ def category_score_ranking(features: DataFrame, k: int = 10) -> DataFrame:
 
 def category_score_spread(features: DataFrame, k: int = 5) -> DataFrame:
     """Categories whose scores vary most, with their share of all feature rows."""
-    total = features.select(F.count(F.lit(1))).scalar()
-    s = _named(features).groupBy("product_category_name_english").agg(
+    s = features.groupBy("product_category_name_english").agg(
         F.stddev_samp(F.col("review_score").cast("double")).alias("std_score"),
         F.count(F.lit(1)).alias("_rows"))
-    top = s.where(F.col("std_score").isNotNull()) \
-        .orderBy(F.desc("std_score"), "product_category_name_english").limit(k)
-    return top.select("product_category_name_english", "std_score",
-                      _pct(F.col("_rows"), total).alias("pct_of_rows"))
+    # The total takes in rows without a category; one row per category is left to add up.
+    s = s.withColumn("pct_of_rows", _pct(F.col("_rows"), F.sum("_rows").over(Window.partitionBy()))).drop("_rows")
+    return (_named(s).where(F.col("std_score").isNotNull())
+            .orderBy(F.desc("std_score"), "product_category_name_english").limit(k))
 
 
 def category_lead_time(features: DataFrame, k: int = 10) -> DataFrame:
@@ -432,6 +447,11 @@ def lateness_predictions(features: DataFrame) -> DataFrame:
         F.col("review_category").alias("actual"), pred.alias("predicted"), d.alias("d"))
 
 
+def _predicted_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = [*REVIEW_KEYS, "review_category", "days_customer_to_estimated"]
+    return lateness_predictions(review_features(spark, data_dir, columns))
+
+
 # ---------------------------------------------------------------- jobs
 
 def payment_type_summary_job(spark, data_dir):
@@ -521,62 +541,62 @@ def review_feature_export_job(spark, data_dir, table: str = "review_features",
 
 
 def review_score_profile_job(spark, data_dir):
-    return review_score_profile(review_features(spark, data_dir))
+    columns = ["order_id", "review_id", "review_score", "total_payment_value", "delivery_minus_purchase", "customer_id",
+               "seller_id"]
+    return review_score_profile(review_features(spark, data_dir, columns))
 
 
 def category_review_mix_job(spark, data_dir):
-    return category_review_mix(review_features(spark, data_dir))
+    return category_review_mix(review_features(spark, data_dir, ["product_category_name_english", "review_category"]))
 
 
 def category_score_ranking_job(spark, data_dir):
-    return category_score_ranking(review_features(spark, data_dir))
+    return category_score_ranking(review_features(spark, data_dir, ["product_category_name_english", "review_score"]))
 
 
 def category_score_spread_job(spark, data_dir):
-    return category_score_spread(review_features(spark, data_dir))
+    return category_score_spread(review_features(spark, data_dir, ["product_category_name_english", "review_score"]))
 
 
 def category_lead_time_job(spark, data_dir):
-    return category_lead_time(review_features(spark, data_dir))
+    return category_lead_time(review_features(spark, data_dir, ["product_category_name_english", "delivery_minus_purchase"]))
 
 
 def review_class_profile_job(spark, data_dir):
-    return review_class_profile(review_features(spark, data_dir))
+    return review_class_profile(review_features(spark, data_dir, ["review_category", "total_payment_value", "price", *GAPS]))
 
 
 def same_state_effect_job(spark, data_dir):
-    return same_state_effect(review_features(spark, data_dir))
+    return same_state_effect(review_features(spark, data_dir, ["state_is_equal", "review_score"]))
 
 
 def score_by_delay_job(spark, data_dir):
-    return score_by_delay(review_features(spark, data_dir))
+    return score_by_delay(review_features(spark, data_dir, ["review_score", *DELAY_STAGES.values()]))
 
 
 def score_by_size_and_price_job(spark, data_dir):
-    return score_by_size_and_price(review_features(spark, data_dir))
+    return score_by_size_and_price(review_features(spark, data_dir, ["review_score", "volume_cm3", "price"]))
 
 
 def confusion_matrix_job(spark, data_dir):
     from quarry.ml.evaluate import confusion_matrix
-    return confusion_matrix(lateness_predictions(review_features(spark, data_dir)), "actual", "predicted")
+    return confusion_matrix(_predicted_lateness(spark, data_dir), "actual", "predicted")
 
 
 def classification_metrics_job(spark, data_dir):
     from quarry.ml.evaluate import classification_metrics
-    return classification_metrics(lateness_predictions(review_features(spark, data_dir)),
-                                  "actual", "predicted")
+    return classification_metrics(_predicted_lateness(spark, data_dir), "actual", "predicted")
 
 
 def classification_report_job(spark, data_dir):
     from quarry.ml.evaluate import classification_report
-    return classification_report(lateness_predictions(review_features(spark, data_dir)),
-                                 "actual", "predicted")
+    return classification_report(_predicted_lateness(spark, data_dir), "actual", "predicted")
 
 
 def macro_roc_job(spark, data_dir):
     """Macro one-vs-rest ROC of the lateness rule's scores on a 100-point grid."""
     from quarry.ml.evaluate import macro_roc
-    p = lateness_predictions(review_features(spark, data_dir))
+    p = _predicted_lateness(spark, data_dir)
     d = F.col("d").cast("double")
     scores = p.select("actual", F.explode(F.array(
         F.struct(F.lit(0).alias("cls"), (-d).alias("score")),
