@@ -39,9 +39,10 @@ def train_test_split_count(df: DataFrame, key: str, n_test: int, seed: int = 42)
 
 
 def stratified_rank(df: DataFrame, key: str, strata: Sequence[str], seed: int = 42,
-                    buckets: int = 64, name: str = "_rank") -> DataFrame:
+                    buckets: int = 2 ** 16, name: str = "_rank") -> DataFrame:
     """0-based rank of each row by keyed hash within its stratum, computed without a
-    single-task window: rank = rows of the stratum in lower hash ranges + rank in range."""
+    single-task window: rank = rows of the stratum in lower hash ranges + rank in range.
+    Hashes spread evenly over the ranges, so a billion rows of a stratum leave some 15,000 in each."""
     h = df.withColumn("_h", key_hash(F.col(key), seed))
     h = h.withColumn("_b", (F.col("_h") * buckets / F.lit(2 ** 32)).cast("int"))
     counts = h.groupBy(*strata, "_b").agg(F.count(F.lit(1)).alias("_c"))

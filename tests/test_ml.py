@@ -83,7 +83,7 @@ def test_roc_auc_is_the_pairwise_share(spark):
     s = np.round(rng.normal(size=200), 1)
     lab = (rng.random(200) < 0.4).astype(int)
     df = spark.createDataFrame([(float(a), int(b)) for a, b in zip(s, lab)], "score double, y int")
-    auc = roc_auc(roc_points(df, F.col("y") == 1, "score", buckets=8)).first().auc
+    auc = roc_auc(roc_points(df, F.col("y") == 1, "score", range_values=8)).first().auc
     pos, neg = s[lab == 1], s[lab == 0]
     pairs = (pos[:, None] > neg[None, :]).mean() + 0.5 * (pos[:, None] == neg[None, :]).mean()
     assert auc == pytest.approx(pairs, rel=1e-12)

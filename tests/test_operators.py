@@ -1,6 +1,7 @@
 """Generic operators, column functions, sources and sinks on small built rows."""
 
 import datetime as dt
+import math
 import os
 import tempfile
 
@@ -128,3 +129,20 @@ def test_sources_and_sinks(spark):
     assert spark.table("t_sink").count() == 2
     stored = create_table_as(df, "t_copy")
     assert stored.count() == 2
+
+
+def test_ranks_and_running_totals_over_several_ranges(spark):
+    values = [3.0, 3.0, None, -1.0, 0.0, -0.0, 7.5, 3.0, float("nan"), None, 2.0]
+    df = spark.createDataFrame(list(enumerate(values)), "id int, v double")
+    size = [float("inf") if v is not None and math.isnan(v) else v for v in values]
+    for descending in (True, False):
+        expected = {i: 1 + sum(w is not None and (v is None or (w > v if descending else w < v)) for w in size)
+                    for i, v in enumerate(size)}
+        for range_values in (2, 100):
+            ranked = window.global_rank(df, "v", descending, range_values=range_values)
+            assert {r.id: r["rank"] for r in ranked.collect()} == expected
+    assert window.global_rank(df.limit(0), "v").count() == 0
+    counted = spark.createDataFrame([(g, v, v + 1) for g in ("a", None) for v in range(9)], "g string, v int, n long")
+    sums = window.running_totals(counted, "v", ["n"], ["g"], range_values=5).collect()
+    assert {(r.g, r.v): (r.n_upto, r.n_all) for r in sums} == {
+        (g, v): ((v + 1) * (v + 2) // 2, 45) for g in ("a", None) for v in range(9)}
