@@ -20,7 +20,7 @@ from quarry.llm.graph import components
 from quarry.session import materialize
 
 SEED = 42
-SEGMENTS = 16  # of four bits each, so that the counts of all segments fit in one long
+PAIRS = 30  # segments of two bits; the last four bits are one more, so that cells fit in a signed long
 BLOCK = 1 << 16
 
 
@@ -56,16 +56,17 @@ def fingerprints(words: int):
 
 
 def bit_counts(bits: Column) -> Column:
-    """The number of ones in each four bits, as four bits."""
-    ones = [F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit(0x1111111111111111)) for shift in range(4)]
-    return ones[0] + ones[1] + ones[2] + ones[3]
+    """The number of ones in each segment, as the digits of one number to the base 4."""
+    odd = F.lit((4**PAIRS - 1) // 3)  # the lower bit of each pair
+    pairs = bits.bitwiseAND(odd) + F.shiftrightunsigned(bits, 1).bitwiseAND(odd)
+    return pairs + F.bit_count(F.shiftrightunsigned(bits, 2 * PAIRS)) * F.lit(4**PAIRS)
 
 
 def _steps(reach: int) -> list[int]:
     """Differences between a cell and all cells within a Manhattan distance."""
     found = {0}
     for _ in range(reach):
-        found |= {at + sign * 16**i for at in found for i in range(SEGMENTS) for sign in (1, -1)}
+        found |= {at + sign * 4**i for at in found for i in range(PAIRS + 1) for sign in (1, -1)}
     return sorted(found)
 
 
