@@ -80,7 +80,8 @@ def close_pairs(prints: DataFrame, bits: int) -> DataFrame:
         return (prints.select("fingerprint", cell.alias("at"))
                 .select(F.col("fingerprint").alias(name), cells.alias("cell")))
 
-    pairs = entered(bits - bits // 2, "a").join(entered(bits // 2, "b"), "cell").where(
+    # Spark takes the cells for as small as the fingerprints that they are made from, and would broadcast them.
+    pairs = entered(bits - bits // 2, "a").hint("merge").join(entered(bits // 2, "b"), "cell").where(
         (F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= bits))
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 

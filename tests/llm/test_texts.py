@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import byte_bpe, exact_dedup, language_model, license_rules, licenses, packing, sharding, simhash
 from quarry.llm.graph import components
+from quarry.session import materialize
 
 SCHEMA = "doc_id bigint, text string, row string, _row int"
 
@@ -67,6 +68,12 @@ def test_fingerprints_and_pairs(spark, docs):
         assert {tuple(r) for r in simhash.close_pairs(frame, bits).collect()} == expected
 
 
+def test_cells_of_few_fingerprints_are_not_broadcast(spark):
+    prints = materialize(spark.range(100).select(F.xxhash64("id").alias("fingerprint")))
+    plan = simhash.close_pairs(prints, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan
+
+
 def test_near_duplicates(docs):
     found = {r.row: r for r in simhash.near_duplicates(docs).collect()}
     assert len(found) == docs.count()
