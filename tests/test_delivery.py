@@ -80,3 +80,13 @@ def test_item_labels(kitchen, spark):
     assert text[(73, 1)] == "Surprise"
     usage = dl.ingredient_usage(ing, runs, toppings).collect()
     assert usage[0].quantity >= usage[-1].quantity
+
+
+def test_ingredients_are_counted_within_each_item(spark, kitchen):
+    lines, _, recipes = kitchen
+    twice = recipes.unionByName(recipes.where("product_id = 3"))
+    found = dl.line_ingredients(lines, twice)
+    assert "topping_id" not in "".join(x for x in found._jdf.queryExecution().executedPlan().toString().splitlines(True)
+                                       if "Aggregate" in x or "Exchange" in x)
+    # Order 72 leaves out topping 2 and adds it again, in both copies of its recipe.
+    assert {r.topping_id: r.quantity for r in found.collect() if r.order_id == 72} == {1: 2, 2: 2, 3: 2}
