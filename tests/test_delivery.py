@@ -90,3 +90,10 @@ def test_ingredients_are_counted_within_each_item(spark, kitchen):
                                        if "Aggregate" in x or "Exchange" in x)
     # Order 72 leaves out topping 2 and adds it again, in both copies of its recipe.
     assert {r.topping_id: r.quantity for r in found.collect() if r.order_id == 72} == {1: 2, 2: 2, 3: 2}
+
+
+def test_order_sizes_and_times_take_one_pass(spark, kitchen):
+    lines, runs, _ = kitchen
+    found = dl.prep_time_by_size(lines, runs)
+    assert {r.order_id: (r.items, r.minutes) for r in found.collect()} == {70: (2, 12), 71: (1, 6), 72: (1, 9)}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
