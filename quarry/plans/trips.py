station_daily_balance: one pass over the rides, no join of totals

Symptom: On 2.5 million rides (64 MB) the query wrote 577 MB of shuffle data and read 677 MB.
Evidence: The plan removed repeated rides once for departures and again for arrivals, grouped moves by second and then by hour, and joined the totals of a day back to its highest running sum: 9 exchanges.
Fix: Each ride gives its departure and its arrival in one pass. The highest running sum uses windows by hour and then by day, and adds up departures and arrivals on the way, so the grouping by second and the join are gone: 3 exchanges.
Effect: at 1 GB of input CPU 1064 -> 550 s, shuffle 5.36 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 0.57 GB, longest task 32 -> 14 s, peak JVM execution memory of a task 503 -> 604 MB; at 6 GB of input CPU 4743 -> 2562 s, shuffle 31.76 -> 18.78 GB, spill 0.00 -> 0.00 GB, read 6.80 -> 3.40 GB, longest task 35 -> 33 s, peak JVM execution memory of a task 805 -> 839 MB; with hot keys, at 1 GB of input CPU 1029 -> 583 s, shuffle 5.34 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 0.57 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 503 -> 604 MB.

@@ -142,18 +142,14 @@ def station_daily_balance(trips: DataFrame) -> DataFrame:
     ``bikes_needed`` is the most by which departures exceed arrivals at any moment of the day, at least 0; within a
     second, arrivals count first.  Names are compared without outer white space, and a missing station has no row.
     """
-    def moves(station: str, moment: str, departures: int) -> DataFrame:
-        return trips.select(F.regexp_replace(station, r"^\s+|\s+$", "").alias("station"), F.col(moment).alias("moment"),
-                            F.lit(departures).alias("departures"), F.lit(1 - departures).alias("arrivals"))
-
-    both = moves("start_station_name", "started_at", 1).unionByName(moves("end_station_name", "ended_at", 0))
-    seconds = (both.where("station <> ''").groupBy("station", "moment")
-               .agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
-               .select("station", F.to_date("moment").alias("day"), F.hour("moment").alias("hour"), "moment", "departures",
-                       "arrivals", (F.col("departures") - F.col("arrivals")).alias("missing")))
-    totals = seconds.groupBy("station", "day").agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
-    return totals.join(highest_running_sum(seconds, ["station", "day"], "hour", "moment", "missing", "bikes_needed"),
-                       ["station", "day"])
+    moves = trips.where("start_station_name is not null or end_station_name is not null").select(F.stack(
+        F.lit(2), "start_station_name", "started_at", F.lit(1), "end_station_name", "ended_at", F.lit(-1))
+        .alias("station", "moment", "missing"))
+    named = (moves.withColumn("station", F.regexp_replace("station", r"^\s+|\s+$", ""))
+             .where("station <> '' and moment is not null")
+             .select("station", F.to_date("moment").alias("day"), F.hour("moment").alias("hour"), "moment", "missing"))
+    counts = {"departures": F.count_if(F.col("missing") > 0), "arrivals": F.count_if(F.col("missing") < 0)}
+    return highest_running_sum(named, ["station", "day"], "hour", "moment", "missing", "bikes_needed", counts)
 
 
 def station_daily_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:

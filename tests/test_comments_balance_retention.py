@@ -34,6 +34,21 @@ def test_bikes_needed_counts_arrivals_of_a_second_first(spark):
         ("A", 1): (3, 2, 2), ("B", 1): (1, 1, 0), ("B", 2): (0, 1, 0)}
 
 
+def test_balance_of_odd_rides_from_one_pass_over_the_table(spark):
+    # Made-up rides: one id with two vehicle types, an exact copy, no station at all, no end time.
+    rides = [("1", kind, "2021-05-01 23:59:59", "2021-05-02 00:00:00", "A", "A", "member") for kind in ("bike", "bike", "e-bike", None)]
+    rides += [("2", "bike", "2021-05-01 08:00:00", "2021-05-01 09:00:00", None, None, "member"),
+              ("3", "bike", "2021-05-01 08:00:00", None, "A", "A", "member"),
+              (None, "bike", "2021-05-02 00:00:00", "2021-05-02 01:00:00", "A", None, None)]
+    schema = ", ".join(f"{x} string" for x in ("ride_id", "rideable_type", "started_at", "ended_at", "start_station_name",
+                                               "end_station_name", "member_casual"))
+    balance = station_daily_balance(clean_trips(spark.createDataFrame(rides, schema)))
+    assert {(x.station, x.day.day, x.departures, x.arrivals, x.bikes_needed) for x in balance.collect()} == {
+        ("A", 1, 3, 0, 3), ("A", 2, 1, 3, 0)}
+    assert balance._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    assert station_daily_balance(clean_trips(spark.createDataFrame([], schema))).collect() == []
+
+
 def test_retention_with_returning_customers_and_quiet_months(spark):
     events = [(1, 0, "2020-01-31"), (1, 4, "2020-02-10"), (1, 2, "2020-05-01"), (2, 1, "2020-01-02"), (2, 1, "2020-01-02"),
               (2, 4, "2020-01-20"), (2, 3, "2020-01-20"), (3, 4, "2020-04-30"), (3, 2, "2020-04-29")]
