pickup_latency: runner means and the overall mean from one join

Symptom: The query read and joined order lines and runs twice, so its cost rose twice as steeply as the tables need.
Evidence: One branch of the plan worked out the means by runner and another the overall mean, each with all three joins: 6 sort-merge joins and 14 exchanges, 13 MB of shuffle written and 22 MB read on 600,000 lines.
Fix: A rollup gives both kinds of mean from one join. With nothing delivered there is still an overall row with 0 orders.
Effect: at 1 GB of input CPU 308 -> 236 s, shuffle 0.77 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 990 -> 700 s, shuffle 2.31 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.96 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 374 -> 374 MB; with hot keys, at 1 GB of input CPU 348 -> 274 s, shuffle 0.77 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 311 -> 311 MB.

@@ -168,13 +168,14 @@ def _order_pickup_minutes(lines: DataFrame, runs: DataFrame) -> DataFrame:
 def pickup_latency(lines: DataFrame, runs: DataFrame, digits: int = 3) -> DataFrame:
     """Mean whole minutes from order to pickup, one value per delivered order,
     per runner and overall (runner_id NULL)."""
-    per = _order_pickup_minutes(lines, runs)
-    by_runner = per.groupBy("runner_id").agg(F.count(F.lit(1)).alias("orders"),
-                                             F.round(F.avg(_exact(F.col("minutes"))), digits).cast("double").alias("mean_minutes"))
-    overall = per.agg(F.count(F.lit(1)).alias("orders"),
-                      F.round(F.avg(_exact(F.col("minutes"))), digits).cast("double").alias("mean_minutes")) \
-        .select(F.lit(None).cast(per.schema["runner_id"].dataType).alias("runner_id"), "orders", "mean_minutes")
-    return by_runner.unionByName(overall)
+    per = _order_pickup_minutes(lines, runs).select("order_id", "runner_id", "minutes")
+    # A row without an order, so that there is an overall row even if nothing was delivered.
+    empty = per.sparkSession.range(0, 1, numPartitions=1).select(
+        *[F.lit(None).cast(x.dataType).alias(x.name) for x in per.schema])
+    means = per.union(empty).rollup("runner_id").agg(
+        F.count("order_id").alias("orders"), F.round(F.avg(_exact(F.col("minutes"))), digits).cast("double").alias("mean_minutes"),
+        F.grouping("runner_id").alias("_overall"))
+    return means.where("_overall = 1 or orders > 0").drop("_overall")
 
 
 def prep_time_by_size(lines: DataFrame, runs: DataFrame) -> DataFrame:

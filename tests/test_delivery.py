@@ -50,6 +50,20 @@ def test_changes_latency_and_speed(kitchen):
     assert tuple(dl.largest_order(lines, runs).first()) == (2, 1)
 
 
+def test_latency_joins_orders_once_and_heeds_odd_runs(kitchen, spark):
+    lines, _, _ = kitchen
+    # Made-up runs: no runner, no pickup time, an order that comes twice, one without lines, one without an id.
+    runs = spark.createDataFrame([
+        (70, None, "2023-05-05 12:12:00", None, None, None), (71, 1, None, None, None, None),
+        (72, 1, "2023-05-06 19:08:00", None, None, None), (72, 1, "2023-05-06 19:08:59", None, None, None),
+        (73, 2, None, None, None, "Road closed"), (99, 3, "2023-05-06 19:08:00", None, None, None),
+        (None, 4, "2023-05-06 19:08:00", None, None, None)], RUNS)
+    found = dl.pickup_latency(lines, runs)
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, 3, 8.0), (None, 1, 12.0), (None, 4, 9.333)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
+    assert [tuple(x) for x in dl.pickup_latency(lines, runs.where("order_id = 73")).collect()] == [(None, 0, None)]
+
+
 def test_revenue_and_ingredients(kitchen):
     lines, runs, recipes = kitchen
     price = lambda product: F.when(product == 3, 12).otherwise(10)
